@@ -74,7 +74,7 @@ def fixed_text(c: ColumnOrName, decimals: int, suffix: str = "") -> Column:
     even, which matches Python's ``format(x, '.1f')``.
     """
     pattern = "0" if decimals == 0 else "0." + "0" * decimals
-    text = F.format_number(_col(c), pattern)
+    text = F.call_function("format_number", _col(c), F.lit(pattern))
     return F.concat(text, F.lit(suffix)) if suffix else text
 
 

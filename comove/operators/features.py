@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from comove.functions.exprs import normalize_symbol, pct_change, range_pct, stable_round
-from comove.operators.resample import aggregate_bars, fill_periods
+from comove.operators.resample import aggregate_bars, fill_periods, forward_filled_return
 
 DEFAULT_CUTOFF = _dt.date(1978, 1, 1)
 PAIR = "pair_id"
@@ -92,15 +92,21 @@ def align(
     curated_bars: DataFrame,
     default_cutoff=DEFAULT_CUTOFF,
     mid_month_cutoffs: bool | None = None,
-    extra_bar_columns: Sequence[str] = (),
+    with_pad_return: bool = False,
 ) -> DataFrame:
     """Joined rows: one per pairing and month present on both sides.
 
     Columns: pair_id, series_id, exchange_code, symbol, period, indicator and
-    the bar measures with return_pct and range_pct (not rounded).
+    the bar measures with return_pct and range_pct (not rounded).  With
+    ``with_pad_return`` also ``return_pct_pad``, the return on
+    forward-filled monthly closes, computed before the join.
     """
     pairs = pairing_cutoffs(pairings, default_cutoff)
     months = bar_months_from_cutoffs(curated_bars, pairs, mid_month_cutoffs)
+    extra_bar_columns = []
+    if with_pad_return:
+        months = forward_filled_return(months, _INST_CUT)
+        extra_bar_columns = ["return_pct_pad"]
     span = months.groupBy(*_INST_CUT).agg(F.min("period").alias("_lo"), F.max("period").alias("_hi"))
     # One row per pairing and candidate month; spread by pairing before the
     # expansion so a heavily shared instrument is not expanded in one task.
@@ -120,6 +126,15 @@ def align(
     return joined.select(*PAIR_COLS, "period", *ALIGNED_VALUES, *extra_bar_columns)
 
 
+def pair_months_span(pairings: DataFrame, curated_bars: DataFrame,
+                     default_cutoff=DEFAULT_CUTOFF) -> DataFrame:
+    """Per pairing: its cutoff and its monthly bar rows from the cutoff (count)."""
+    pairs = pairing_cutoffs(pairings, default_cutoff)
+    months = bar_months_from_cutoffs(curated_bars, pairs)
+    per_inst = months.groupBy(*_INST_CUT).agg(F.count(F.lit(1)).alias("n_bar_months"))
+    return pairs.join(per_inst, _INST_CUT, "left")
+
+
 def _pair_window(keys: Sequence[str] = (PAIR,)) -> Window:
     return Window.partitionBy(*keys).orderBy("period")
 

@@ -160,3 +160,63 @@ def load_published_features(spark: SparkSession, data_dir: str) -> DataFrame:
     path = work_path(spark, "published", "feature_csv_for_serving")
     csvio.write_feature_csv(features(spark, data_dir), path)
     return csvio.read_feature_csv(spark, path)
+
+
+# --------------------------------------------------------------------------- resumable build
+
+def _run_key(data_dir: str) -> str:
+    import hashlib
+    return hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:16]
+
+
+def _materialized(spark: SparkSession, base: str, name: str, build) -> DataFrame:
+    """The committed copy of ``name`` below ``base``, writing it on first use."""
+    path = store.latest_path(spark, f"{base}/{name}")
+    if path is None:
+        path = store.write_snapshot(build(), f"{base}/{name}", label=name)
+    return spark.read.parquet(path)
+
+
+def resume_feature_build(spark: SparkSession, data_dir: str, batch_size: int = 50,
+                         run_dir: str | None = None, max_batches: int | None = None) -> DataFrame:
+    """Build the feature table in batches of pairings, resuming after a stop.
+
+    State lives in ``run_dir`` (by default a folder derived from ``data_dir``
+    below the checkpoint folder): the curated inputs, written once, and one
+    committed folder per finished batch holding its feature rows and the ids
+    of its pairings.  A batch becomes visible only when its commit record is
+    appended, after both folders are complete; on restart, pairings listed
+    by committed batches are skipped.  ``max_batches`` stops the run early
+    (as an interruption would).  The result is the union of committed
+    batches, which equals the one-pass table once every pairing is done.
+    """
+    base = run_dir or work_path(spark, "resume_feature_build", _run_key(data_dir))
+    readings = _materialized(spark, base, "curated_readings", lambda: inputs.readings(spark, data_dir))
+    bars = _materialized(spark, base, "curated_bars", lambda: inputs.bars(spark, data_dir))
+    batches = f"{base}/batches"
+
+    def committed_paths() -> list[str]:
+        log = store.commits(spark, batches)
+        return [] if log is None else [r["path"] for r in log.select("path").distinct().collect()]
+
+    pairings = inputs.pairings(spark, data_dir)
+    done_paths = committed_paths()
+    remaining = pairings
+    if done_paths:
+        finished = spark.read.parquet(*[f"{p}/pairs" for p in done_paths])
+        remaining = pairings.join(finished, "pair_id", "left_anti")
+    n_remaining = remaining.count()
+    n_batches = max(1, -(-n_remaining // batch_size)) if n_remaining else 0
+    bucket = F.pmod(F.xxhash64("pair_id"), F.lit(n_batches)) if n_batches else None
+    for b in range(n_batches):
+        if max_batches is not None and b >= max_batches:
+            break
+        batch = remaining.where(bucket == b)
+        path = f"{batches}/b={store.new_version()}"
+        feat.feature_table(batch, readings, bars).write.parquet(f"{path}/features")
+        batch.select("pair_id").write.parquet(f"{path}/pairs")
+        store.commit(spark, batches, path, label="batch")
+    paths = committed_paths()
+    if not paths:
+        return spark.createDataFrame([], features(spark, data_dir).schema)
+    return spark.read.parquet(*[f"{p}/features" for p in paths]).select(*feat.FEATURE_COLUMNS)

@@ -78,3 +78,40 @@ def latest_path(spark: SparkSession, base: str, label: str | None = None) -> str
 def read_latest(spark: SparkSession, base: str, fmt: str = "parquet", label: str | None = None) -> DataFrame | None:
     path = latest_path(spark, base, label)
     return None if path is None else spark.read.format(fmt).load(path)
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a Parquet table has been written at ``path``."""
+    try:
+        spark.read.parquet(path).schema
+        return True
+    except Exception as err:
+        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
+            return False
+        raise
+
+
+def upsert_partitions(batch: DataFrame, path: str, partition_col: str, merge) -> DataFrame:
+    """Merge ``batch`` into the table at ``path``, rewriting only touched partitions.
+
+    ``merge(rows)`` receives the stored rows of the partitions the batch
+    touches together with the batch, and returns the new content of those
+    partitions.  The merged rows are checkpointed (cutting the read of the
+    table being replaced) and written with dynamic partition overwrite, so
+    untouched partitions keep their files.  ``merge`` must be idempotent and
+    order-independent, which makes re-running a batch after a failure safe.
+    """
+    spark = batch.sparkSession
+    if exists(spark, path):
+        stored = spark.read.parquet(path)
+        touched = batch.select(partition_col).distinct()
+        stored = stored.join(touched, partition_col, "left_semi").select(*batch.columns)
+        rows = stored.unionByName(batch)
+    else:
+        rows = batch
+    merged = merge(rows).checkpoint()
+    (merged.repartition(partition_col).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(partition_col).parquet(path))
+    if not exists(spark, path):  # nothing has been written yet
+        return spark.createDataFrame([], merged.schema)
+    return spark.read.parquet(path)

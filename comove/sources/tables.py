@@ -56,3 +56,12 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one input table with its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+
+
+def stream_source(data_dir: str, name: str) -> tuple[str, str]:
+    """Folder and file-name filter that select one table's files for streaming.
+
+    A file stream source watches a folder; the filter keeps it to the files
+    of table ``name`` (``<name>.parquet`` or files below that folder).
+    """
+    return data_dir.rstrip("/"), f"{name}.parquet"
