@@ -1,98 +1,4 @@
--- Feature table of every pairing, as an independent DuckDB statement over the
--- input tables registered as views under their names.
-WITH releases AS (
-    SELECT DISTINCT series_id,
-           CAST(date_trunc('month', obs_date) AS DATE) AS period,
-           obs_date,
-           CASE WHEN isnan(value) THEN NULL ELSE value END AS value,
-           released_at
-    FROM indicator_readings
-),
-curated_readings AS (
-    SELECT series_id, period, value
-    FROM (SELECT *, row_number() OVER (PARTITION BY series_id, period
-                    ORDER BY released_at DESC, obs_date DESC, value DESC NULLS LAST) AS rn
-          FROM releases)
-    WHERE rn = 1
-),
-normal_bars AS (
-    SELECT exchange_code, upper(trim(symbol)) AS symbol, trade_date,
-           CASE WHEN isnan(open) THEN NULL ELSE open END AS open,
-           CASE WHEN isnan(high) THEN NULL ELSE high END AS high,
-           CASE WHEN isnan(low) THEN NULL ELSE low END AS low,
-           CASE WHEN isnan(close) THEN NULL ELSE close END AS close,
-           volume, vendor, received_at
-    FROM daily_bars
-),
-curated_bars AS (
-    SELECT * EXCLUDE (rn)
-    FROM (SELECT *, row_number() OVER (PARTITION BY exchange_code, symbol, trade_date
-                    ORDER BY received_at DESC, vendor DESC NULLS LAST, open DESC NULLS LAST,
-                             high DESC NULLS LAST, low DESC NULLS LAST, close DESC NULLS LAST,
-                             volume DESC NULLS LAST) AS rn
-          FROM normal_bars)
-    WHERE rn = 1
-),
-pairs AS (
-    SELECT pair_id, series_id, exchange_code, symbol, upper(trim(symbol)) AS sym_key,
-           coalesce(since_date, DATE '1978-01-01') AS cutoff
-    FROM pairings
-),
-inst_cutoffs AS (SELECT DISTINCT exchange_code, sym_key, cutoff FROM pairs),
-month_aggs AS (
-    SELECT c.exchange_code, c.sym_key, c.cutoff,
-           CAST(date_trunc('month', b.trade_date) AS DATE) AS period,
-           arg_min(b.open, b.trade_date) FILTER (WHERE b.open IS NOT NULL) AS open,
-           max(b.high) AS high, min(b.low) AS low,
-           arg_max(b.close, b.trade_date) FILTER (WHERE b.close IS NOT NULL) AS close,
-           avg(b.close) AS avg_close, avg(b.volume) AS avg_volume
-    FROM curated_bars b
-    JOIN inst_cutoffs c ON b.exchange_code = c.exchange_code AND b.symbol = c.sym_key
-                       AND b.trade_date >= c.cutoff
-    GROUP BY ALL
-),
-spans AS (
-    SELECT exchange_code, sym_key, cutoff, min(period) AS lo, max(period) AS hi
-    FROM month_aggs GROUP BY ALL
-),
-calendar AS (
-    SELECT exchange_code, sym_key, cutoff,
-           CAST(unnest(generate_series(lo, hi, INTERVAL 1 MONTH)) AS DATE) AS period
-    FROM spans
-),
-bar_months AS (
-    SELECT k.exchange_code, k.sym_key, k.cutoff, k.period,
-           m.open, m.high, m.low, m.close, m.avg_close, m.avg_volume,
-           (m.close / nullif(lag(m.close) OVER w, 0) - 1) * 100 AS return_pct,
-           (m.high - m.low) / nullif(m.low, 0) * 100 AS range_pct
-    FROM calendar k
-    LEFT JOIN month_aggs m USING (exchange_code, sym_key, cutoff, period)
-    WINDOW w AS (PARTITION BY k.exchange_code, k.sym_key, k.cutoff ORDER BY k.period)
-),
-aligned AS (
-    SELECT p.pair_id, p.series_id, p.exchange_code, p.symbol, b.period,
-           r.value AS indicator, b.open, b.high, b.low, b.close, b.avg_close, b.avg_volume,
-           b.return_pct, b.range_pct,
-           CASE WHEN r.value IS NOT NULL AND b.close IS NOT NULL THEN r.value END AS xm,
-           CASE WHEN r.value IS NOT NULL AND b.close IS NOT NULL THEN b.close END AS ym
-    FROM pairs p
-    JOIN bar_months b ON b.exchange_code = p.exchange_code AND b.sym_key = p.sym_key AND b.cutoff = p.cutoff
-    JOIN curated_readings r ON r.series_id = p.series_id AND r.period = b.period
-    WHERE b.period >= p.cutoff
-),
-derived AS (
-    SELECT *,
-           (indicator - avg(indicator) OVER whole) / nullif(stddev_samp(indicator) OVER whole, 0) AS indicator_z,
-           (close - avg(close) OVER whole) / nullif(stddev_samp(close) OVER whole, 0) AS close_z,
-           (indicator / nullif(lag(indicator) OVER ord, 0) - 1) * 100 AS indicator_pct_change,
-           CASE WHEN count(xm) OVER trail >= 6 THEN
-               covar_samp(xm, ym) OVER trail
-               / nullif(stddev_samp(xm) OVER trail * stddev_samp(ym) OVER trail, 0) END AS rolling_corr
-    FROM aligned
-    WINDOW whole AS (PARTITION BY pair_id),
-           ord AS (PARTITION BY pair_id ORDER BY period),
-           trail AS (PARTITION BY pair_id ORDER BY period ROWS BETWEEN 11 PRECEDING AND CURRENT ROW)
-)
+-- The published feature table: every value rounded half to even at 4 places.
 SELECT pair_id, series_id, exchange_code, symbol, period,
        round_even(indicator * 1e4, 0) / 1e4 + 0e0 AS indicator,
        round_even(open * 1e4, 0) / 1e4 + 0e0 AS open,
@@ -107,4 +13,4 @@ SELECT pair_id, series_id, exchange_code, symbol, period,
        round_even(close_z * 1e4, 0) / 1e4 + 0e0 AS close_z,
        round_even(indicator_pct_change * 1e4, 0) / 1e4 + 0e0 AS indicator_pct_change,
        round_even(rolling_corr * 1e4, 0) / 1e4 + 0e0 AS rolling_corr
-FROM derived
+FROM ${unrounded_features}
