@@ -45,7 +45,14 @@ def direction_classifier(spark: SparkSession, data_dir: str, split_date=_dt.date
     """
     examples = direction_examples(features(spark, data_dir))
     split = F.when(F.col("period") < F.lit(split_date), "train").otherwise("test")
-    examples = examples.withColumn("split", split)
+    return fit_direction_model(examples.withColumn("split", split), reg_param)
+
+
+def fit_direction_model(examples: DataFrame, reg_param: float = 0.01) -> DataFrame:
+    """Fit on rows with ``split == 'train'`` and score every row.
+
+    Features are standardised with statistics of the training rows only.
+    """
     assembler = VectorAssembler(inputCols=CLASSIFIER_FEATURES, outputCol="_raw")
     data = assembler.transform(examples)
     train = data.where(F.col("split") == "train")
