@@ -230,3 +230,55 @@ def upsert_monthly_bars(spark: SparkSession, data_dir: str, n_batches: int = 3)
     for batch in reversed(split_by_received(raw, n_batches)):
         table = merge_monthly_batch(batch, f"{base}/bars", f"{base}/months")
     return table
+
+
+# --------------------------------------------------------------------------- single monthly measures
+
+def _monthly_measure(spark: SparkSession, data_dir: str, *cols: str) -> DataFrame:
+    return resample_monthly(spark, data_dir).select(*INST, "period", *cols)
+
+
+def period_open(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each instrument month's first non-missing open."""
+    return _monthly_measure(spark, data_dir, "open")
+
+
+def period_high(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each instrument month's highest high."""
+    return _monthly_measure(spark, data_dir, "high")
+
+
+def period_low(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each instrument month's lowest low."""
+    return _monthly_measure(spark, data_dir, "low")
+
+
+def period_close(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each instrument month's last non-missing close."""
+    return _monthly_measure(spark, data_dir, "close")
+
+
+def period_means(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each instrument month's unweighted mean close and mean volume."""
+    return _monthly_measure(spark, data_dir, "avg_close", "avg_volume")
+
+
+# --------------------------------------------------------------------------- calendar labels of bars
+
+def _bar_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    return inputs.bars(spark, data_dir).select(*INST, "trade_date")
+
+
+def month_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each curated bar's calendar month (its first day)."""
+    return _bar_days(spark, data_dir).withColumn("period", F.trunc("trade_date", "month"))
+
+
+def month_end_label(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each curated bar's calendar month end, the label of its monthly bucket."""
+    return _bar_days(spark, data_dir).withColumn("period_end", F.last_day("trade_date"))
+
+
+def period_label(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each curated bar's month as ``yyyy-MM`` text."""
+    return _bar_days(spark, data_dir).withColumn("label", F.date_format("trade_date", "yyyy-MM"))
