@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from comove.operators import curate
 from comove.operators import features as feat
 from comove.plans import inputs
-from comove.session import work_path
+from comove.session import checkpoint_root, work_path
 from comove.sources import csv as csvio
 from comove.sources import store
 
@@ -132,12 +132,16 @@ def diff_snapshots(old: DataFrame, new: DataFrame, key=("pair_id", "period"),
 def refresh_changes(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Changes between the snapshot known at ``as_of`` and today's.
 
-    The new snapshot is written to a new version folder only when at least
-    one row differs; the previous snapshot stays readable and unchanged.
+    Both snapshots are computed once and checkpointed to the session's
+    checkpoint folder, so the emptiness check, the publication and the
+    returned changes all read the same materialised rows.  The new snapshot
+    is written to a new version folder only when at least one row differs;
+    the previous snapshot stays readable and unchanged.
     """
-    old = features(spark, data_dir, as_of=as_of)
-    new = features(spark, data_dir)
-    changes = diff_snapshots(old, new)
+    checkpoint_root(spark)
+    old = features(spark, data_dir, as_of=as_of).checkpoint()
+    new = features(spark, data_dir).checkpoint()
+    changes = diff_snapshots(old, new).checkpoint()
     if not changes.isEmpty():
         store.write_snapshot(new, work_path(spark, "published", "refreshed_features"), label="refresh")
     return changes
