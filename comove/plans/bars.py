@@ -165,7 +165,7 @@ def merge_monthly_batch(batch_raw: DataFrame, bars_path: str, months_path: str)
         touched, [*INST, "period"], "left_semi")
     recomputed = rs.aggregate_bars(in_touched, INST, "month")
 
-    stored = spark.read.parquet(months_path) if store.exists(spark, months_path) else None
+    stored = store.read_partitioned(spark, months_path)
     spans = recomputed.select(*INST, "period")
     if stored is not None:
         spans = spans.unionByName(stored.where(F.col("n_days") > 0).join(

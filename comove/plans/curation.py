@@ -71,7 +71,7 @@ def ingest_daily_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     base = new_run_path(spark, "curated", "daily_bars")
     table = upsert_bars(read_table(spark, data_dir, "daily_bars"), f"{base}/bars")
-    curate.quarantine_bars(table).write.mode("overwrite").parquet(f"{base}/quarantine")
+    curate.quarantine_bars(table).write.mode("errorifexists").parquet(f"{base}/quarantine")
     return table
 
 

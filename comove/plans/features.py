@@ -147,10 +147,22 @@ def refresh_changes(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) ->
     return changes
 
 
+def publish_csv(spark: SparkSession, table: DataFrame, name: str) -> str:
+    """Publish ``table`` as the new CSV version of ``name``; return its folder.
+
+    Each publication is a new folder committed in the log, replacing the
+    previous one as the current version without deleting it.
+    """
+    base = work_path(spark, "published", name)
+    version = store.new_version()
+    path = csvio.write_feature_csv(table, f"{base}/v={version}")
+    store.commit(spark, base, path, label=name, version=version)
+    return path
+
+
 def publish_feature_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the feature table as CSV (overwriting) and return it read back."""
-    path = work_path(spark, "published", "feature_csv")
-    csvio.write_feature_csv(features(spark, data_dir), path)
+    """Publish the feature table as CSV and return the published rows read back."""
+    path = publish_csv(spark, features(spark, data_dir), "feature_csv")
     return _read_csv_as_text_period(spark, path)
 
 
@@ -161,8 +173,7 @@ def _read_csv_as_text_period(spark: SparkSession, path: str) -> DataFrame:
 
 def load_published_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the feature CSV and read it back for serving (period as a date)."""
-    path = work_path(spark, "published", "feature_csv_for_serving")
-    csvio.write_feature_csv(features(spark, data_dir), path)
+    path = publish_csv(spark, features(spark, data_dir), "feature_csv")
     return csvio.read_feature_csv(spark, path)
 
 

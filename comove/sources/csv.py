@@ -25,8 +25,8 @@ def to_csv_layout(features: DataFrame) -> DataFrame:
 
 
 def write_feature_csv(features: DataFrame, path: str) -> str:
-    """Write (overwriting) the CSV folder at ``path``; NULL is an empty field."""
-    (to_csv_layout(features).write.mode("overwrite")
+    """Write the CSV folder at ``path`` (a new folder); NULL is an empty field."""
+    (to_csv_layout(features).write.mode("errorifexists")
      .option("header", True).option("nullValue", "").option("emptyValue", "")
      .csv(path))
     return path

@@ -91,27 +91,74 @@ def exists(spark: SparkSession, path: str) -> bool:
         raise
 
 
-def upsert_partitions(batch: DataFrame, path: str, partition_col: str, merge) -> DataFrame:
-    """Merge ``batch`` into the table at ``path``, rewriting only touched partitions.
-
-    ``merge(rows)`` receives the stored rows of the partitions the batch
-    touches together with the batch, and returns the new content of those
-    partitions.  The merged rows are checkpointed (cutting the read of the
-    table being replaced) and written with dynamic partition overwrite, so
-    untouched partitions keep their files.  ``merge`` must be idempotent and
-    order-independent, which makes re-running a batch after a failure safe.
+# --------------------------------------------------------------------------- partitioned tables
+
+_PARTS = "_partitions"
+_PART_SCHEMA = T.StructType([
+    T.StructField("version", T.StringType()),
+    T.StructField("part", T.StringType()),
+    T.StructField("path", T.StringType()),
+])
+
+
+def _partition_log(spark: SparkSession, base: str) -> DataFrame | None:
+    try:
+        log = spark.read.schema(_PART_SCHEMA).json(f"{base}/{_PARTS}")
+        return None if log.isEmpty() else log
+    except Exception as err:
+        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
+            return None
+        raise
+
+
+def partition_paths(spark: SparkSession, base: str) -> list[str]:
+    """Folder of the newest committed version of every partition of ``base``.
+
+    One entry per partition value (a year or a bucket), so the list stays
+    small whatever the number of rows.
+    """
+    log = _partition_log(spark, base)
+    if log is None:
+        return []
+    latest = log.groupBy("part").agg(F.max(F.struct("version", "path")).alias("_v"))
+    return [r["path"] for r in latest.select("_v.path").collect()]
+
+
+def read_partitioned(spark: SparkSession, base: str) -> DataFrame | None:
+    """The current content of a partitioned table, or None when empty."""
+    paths = partition_paths(spark, base)
+    return spark.read.parquet(*paths) if paths else None
+
+
+def upsert_partitions(batch: DataFrame, base: str, partition_col: str, merge) -> DataFrame:
+    """Merge ``batch`` into the table at ``base``, replacing only touched partitions.
+
+    ``merge(rows)`` receives the current rows of the partitions the batch
+    touches together with the batch, and returns their new content.  The
+    new content is written copy-on-write into a fresh version folder and
+    then committed partition by partition in an append-only log; readers
+    take the newest committed version of each partition, so a half-written
+    batch is never visible and older versions stay readable.  Nothing is
+    deleted.  ``merge`` must be idempotent and order-independent, which
+    makes re-running a batch after a failure safe.
     """
     spark = batch.sparkSession
-    if exists(spark, path):
-        stored = spark.read.parquet(path)
+    stored = read_partitioned(spark, base)
+    if stored is not None:
         touched = batch.select(partition_col).distinct()
-        stored = stored.join(touched, partition_col, "left_semi").select(*batch.columns)
-        rows = stored.unionByName(batch)
+        rows = stored.join(touched, partition_col, "left_semi").select(*batch.columns).unionByName(batch)
     else:
         rows = batch
-    merged = merge(rows).checkpoint()
-    (merged.repartition(partition_col).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(partition_col).parquet(path))
-    if not exists(spark, path):  # nothing has been written yet
-        return spark.createDataFrame([], merged.schema)
-    return spark.read.parquet(path)
+    version = new_version()
+    folder = f"{base}/v={version}"
+    merged = merge(rows)
+    # Folders are keyed by a copy of the partition column, so each version
+    # folder read on its own still holds every column.
+    (merged.withColumn("_part", F.col(partition_col)).repartition("_part")
+     .write.mode("errorifexists").partitionBy("_part").parquet(folder))
+    written = spark.read.parquet(folder).select("_part").distinct().collect() if exists(spark, folder) else []
+    if written:
+        entries = [(version, str(r[0]), f"{folder}/_part={r[0]}") for r in written]
+        spark.createDataFrame(entries, _PART_SCHEMA).coalesce(1).write.mode("append").json(f"{base}/{_PARTS}")
+    current = read_partitioned(spark, base)
+    return current if current is not None else spark.createDataFrame([], merged.schema)

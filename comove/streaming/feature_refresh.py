@@ -37,17 +37,18 @@ def _generation() -> int:
 def rebuild_pairings(spark: SparkSession, affected: DataFrame, readings_ledger: str, bars_path: str,
                      features_path: str) -> None:
     """Recompute the affected pairings and replace their published rows whole."""
-    if not store.exists(spark, readings_ledger) or not store.exists(spark, bars_path):
-        readings = None
-    else:
-        readings = curate.curate_readings(spark.read.parquet(readings_ledger).drop("_year"))
+    ledger = store.read_partitioned(spark, readings_ledger)
+    stored_bars = store.read_partitioned(spark, bars_path)
+    readings = None
+    if ledger is not None and stored_bars is not None:
+        readings = curate.curate_readings(ledger.drop("_year"))
     gen = F.lit(_generation())
     bucket = F.pmod(F.col("pair_id"), F.lit(BUCKETS)).cast("int")
     markers = affected.select("pair_id", *[F.lit(None).cast(f.dataType).alias(f.name)
                                            for f in _feature_schema(spark).fields if f.name != "pair_id"])
     rows = markers
     if readings is not None:
-        bars = spark.read.parquet(bars_path).drop("_year")
+        bars = stored_bars.drop("_year")
         rows = feat.feature_table(affected, readings, bars).unionByName(markers)
     rows = rows.withColumn("_gen", gen).withColumn("_bucket", bucket)
 
@@ -104,9 +105,10 @@ def run_feature_refresh(spark: SparkSession, pairings: DataFrame, readings_sourc
 
     run("indicator_readings", readings_source, on_readings, "readings")
     run("daily_bars", bars_source, on_bars, "bars")
-    if not store.exists(spark, features_path):
+    table = store.read_partitioned(spark, features_path)
+    if table is None:
         return spark.createDataFrame([], _feature_schema(spark))
-    return spark.read.parquet(features_path).select(*feat.FEATURE_COLUMNS)
+    return table.select(*feat.FEATURE_COLUMNS)
 
 
 def stream_feature_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

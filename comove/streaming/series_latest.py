@@ -16,6 +16,7 @@ from comove.operators import curate
 from comove.operators import series as ser
 from comove.plans.curation import upsert_readings
 from comove.session import new_run_path
+from comove.sources import store
 from comove.sources.tables import stream_source
 from comove.streaming.monthly_bars import file_stream
 
@@ -43,7 +44,7 @@ def run_series_latest(spark: SparkSession, folder: str, state_dir: str, name_fil
              .option("checkpointLocation", f"{state_dir}/checkpoint")
              .trigger(availableNow=True).start())
     query.awaitTermination()
-    curated = curate.curate_readings(spark.read.parquet(ledger).drop("_year"))
+    curated = curate.curate_readings(store.read_partitioned(spark, ledger).drop("_year"))
     return latest_per_series(curated)
 
 
