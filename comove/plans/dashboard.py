@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from comove.functions.exprs import period_label
-from comove.plans.features import reference_pair_features
+from comove.plans.features import headline_pair_features
 from comove.sources.tables import read_table
 
 CHART_VIEWS = ("zscore", "correlation", "change")
@@ -47,7 +47,7 @@ def resolve_ranges(settings: DataFrame) -> DataFrame:
 def view_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Effective range of every dashboard view; open ends become the data's first/last month."""
     # The data's first and last month are two scalars, fetched once.
-    first, last = reference_pair_features(spark, data_dir).agg(F.min("period"), F.max("period")).first()
+    first, last = headline_pair_features(spark, data_dir).agg(F.min("period"), F.max("period")).first()
     r = resolve_ranges(read_table(spark, data_dir, "view_ranges"))
     start = F.coalesce(F.col("range_start"), F.lit(first).cast("date"))
     end = F.coalesce(F.col("range_end"), F.lit(last).cast("date"))
@@ -62,9 +62,9 @@ def chart_series(features: DataFrame) -> DataFrame:
 
 
 def dashboard_views(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every saved dashboard's three chart views of the reference comparison."""
+    """Every saved dashboard's three chart views of the headline comparison."""
     ranges = resolve_ranges(read_table(spark, data_dir, "view_ranges"))
-    series = chart_series(reference_pair_features(spark, data_dir))
+    series = chart_series(headline_pair_features(spark, data_dir))
     in_range = ((F.col("range_start").isNull() | (F.col("period") >= F.col("range_start")))
                 & (F.col("range_end").isNull() | (F.col("period") <= F.col("range_end"))))
     j = series.join(F.broadcast(ranges), "view_name").where(in_range)

@@ -23,7 +23,7 @@ from comove.sources import store
 log = logging.getLogger(__name__)
 
 DEFAULT_AS_OF = _dt.datetime(2026, 6, 1, 0, 0, 0)
-REFERENCE_PAIR = {"series_id": "CNFX_MAIN", "exchange_code": "XIDX", "symbol": "^QX500",
+HEADLINE_PAIR = {"series_id": "CNFX_MAIN", "exchange_code": "XIDX", "symbol": "^QX500",
                   "cutoff": feat.DEFAULT_CUTOFF}
 
 
@@ -75,7 +75,7 @@ def build_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish(features(spark, data_dir), spark, "feature_table")
 
 
-def reference_pairing(spark: SparkSession, series_id: str, exchange_code: str, symbol: str,
+def single_pairing(spark: SparkSession, series_id: str, exchange_code: str, symbol: str,
                       cutoff: _dt.date) -> DataFrame:
     """A one-row pairings table for a comparison given as parameters."""
     return spark.createDataFrame(
@@ -84,11 +84,11 @@ def reference_pairing(spark: SparkSession, series_id: str, exchange_code: str, s
         "since_date date, created_at timestamp_ntz")
 
 
-def reference_pair_features(spark: SparkSession, data_dir: str, series_id: str = "CNFX_MAIN",
+def headline_pair_features(spark: SparkSession, data_dir: str, series_id: str = "CNFX_MAIN",
                             exchange_code: str = "XIDX", symbol: str = "^QX500",
                             cutoff: _dt.date = feat.DEFAULT_CUTOFF) -> DataFrame:
     """Features of a single comparison (lazy): period and the 13 values."""
-    pair = reference_pairing(spark, series_id, exchange_code, symbol, cutoff)
+    pair = single_pairing(spark, series_id, exchange_code, symbol, cutoff)
     # Only this instrument's bars and this series' readings are needed; the
     # filters are pushed to the scans.
     bars = inputs.raw(spark, data_dir, "daily_bars").where(
@@ -101,9 +101,9 @@ def reference_pair_features(spark: SparkSession, data_dir: str, series_id: str =
     return table.select("period", *feat.FEATURE_VALUES)
 
 
-def feature_table_reference_pair(spark: SparkSession, data_dir: str) -> DataFrame:
+def headline_pair_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The original single comparison (headline series against the main index), published."""
-    return publish(reference_pair_features(spark, data_dir), spark, "reference_pair")
+    return publish(headline_pair_features(spark, data_dir), spark, "headline_pair")
 
 
 def features_as_of(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:

@@ -45,7 +45,7 @@ AS_OF_FILTERS = {
     "readings_filter": "released_at <= TIMESTAMP '2026-06-01 00:00:00'",
     "bars_filter": "received_at <= TIMESTAMP '2026-06-01 00:00:00'",
 }
-REFERENCE_PAIRING = ("SELECT CAST(0 AS BIGINT) AS pair_id, 'CNFX_MAIN' AS series_id, 'XIDX' AS exchange_code, "
+HEADLINE_PAIRING = ("SELECT CAST(0 AS BIGINT) AS pair_id, 'CNFX_MAIN' AS series_id, 'XIDX' AS exchange_code, "
                      "'^QX500' AS symbol, DATE '1978-01-01' AS since_date")
 
 
