@@ -134,3 +134,26 @@ def test_csv_with_blank_first_header_reads_period_by_position(spark, scratch):
     assert [r.period.isoformat() for r in rows] == ["2020-01-01", "2020-02-01"]
     assert rows[0].pair_id == 7 and rows[0].indicator == 96.5 and rows[0].rolling_corr is None
     assert rows[1].indicator is None and rows[1].close is None and rows[1].rolling_corr == 0.25
+
+
+def test_earlier_versions_stay_readable(spark, scratch):
+    from comove.sources import store
+    base = os.path.join(scratch, "table")
+    first = spark.createDataFrame([(2020, 1, 1.0), (2021, 2, 2.0)], "y int, k int, v double")
+
+    def upsert(batch):
+        return store.upsert_partitions(batch, base, "y", lambda r: r.dropDuplicates(["y", "k"]))
+
+    upsert(first)
+    old_paths = store.partition_paths(spark, base)
+    second = spark.createDataFrame([(2021, 3, 3.0)], "y int, k int, v double")
+    current = upsert(second)
+    assert sorted(tuple(r) for r in current.collect()) == [(2020, 1, 1.0), (2021, 2, 2.0), (2021, 3, 3.0)]
+    # The version that was current before the second batch is untouched.
+    before = spark.read.parquet(*old_paths)
+    assert sorted(tuple(r) for r in before.select("y", "k", "v").collect()) == [(2020, 1, 1.0), (2021, 2, 2.0)]
+    snap_base = os.path.join(scratch, "snapshots")
+    p1 = store.write_snapshot(first, snap_base)
+    p2 = store.write_snapshot(second, snap_base)
+    assert store.latest_path(spark, snap_base) == p2
+    assert spark.read.parquet(p1).count() == 2
