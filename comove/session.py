@@ -4,16 +4,20 @@ Jobs that must persist state (published snapshots, resumable builds,
 streaming checkpoints) write below the folder named by the session's
 ``spark.checkpoint.dir``, which on a cluster is shared storage.  Only a
 local-mode session without that setting gets a fresh temporary folder.
+Spark fixes ``spark.checkpoint.dir`` when a session starts, so that folder
+is remembered under a key of this library's own.
 """
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
 _CHECKPOINT_KEY = "spark.checkpoint.dir"
+_OWN_KEY = "comove.work.dir"
 
 
 def local_session(cores: int | str = "*", shuffle_partitions: int = 8) -> SparkSession:
@@ -39,14 +43,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     without it gets a new temporary folder, recorded in the session so that
     later jobs of the same session share it.
     """
-    root = spark.conf.get(_CHECKPOINT_KEY, None)
+    root = spark.conf.get(_CHECKPOINT_KEY, None) or spark.conf.get(_OWN_KEY, None)
     if not root:
-        root = spark.sparkContext.getConf().get(_CHECKPOINT_KEY, None)
-    if not root:
-        if not spark.sparkContext.master.startswith("local"):
+        if not re.fullmatch(r"local(\[[^]]*\])?", spark.sparkContext.master):
             raise RuntimeError("set spark.checkpoint.dir to a shared folder for this cluster")
         root = tempfile.mkdtemp(prefix="comove-")
-        spark.conf.set(_CHECKPOINT_KEY, root)
+        spark.conf.set(_OWN_KEY, root)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")

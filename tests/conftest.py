@@ -6,7 +6,6 @@ TEST_DATA_DIR names the folder holding sf0.001, sf0.01 and sf0.1.
 from __future__ import annotations
 
 import os
-import tempfile
 
 import pytest
 
@@ -17,8 +16,6 @@ from comove.session import local_session
 def spark():
     session = local_session("*", shuffle_partitions=8)
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="comove-tests-"))
     yield session
 
 
