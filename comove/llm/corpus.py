@@ -40,7 +40,7 @@ def running_start(df: DataFrame, group: str, key: str, size: str, start: str) ->
     rows = df.withColumn("_part", part)
     sums = rows.groupBy(group, "_part").agg(F.sum(size).alias("_sum"))
     before = Window.partitionBy(group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    sums = sums.select(group, "_part", F.coalesce(F.sum("_sum").over(before), F.lit(0)).alias("_before"))
+    sums = stored(sums.select(group, "_part", F.coalesce(F.sum("_sum").over(before), F.lit(0)).alias("_before")), "part_sums")
     inside = Window.partitionBy(group, "_part").orderBy(F.xxhash64(key), key, size).rowsBetween(
         Window.unboundedPreceding, -1)
     return (rows.join(sums, [group, "_part"])
