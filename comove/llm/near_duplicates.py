@@ -27,13 +27,16 @@ from comove.llm.graphs import components
 
 SHINGLE_WORDS = 5
 MIN_SIMILARITY = 0.8
-# A pair at similarity 0.8 shares at least one band with probability 0.9993.
-BANDS, BAND_REGISTERS = 24, 6
+# A pair at similarity 0.8 shares at least one band with probability 0.9987, one at 0.85 with 0.99999.
+# Shorter bands would fill with documents that share no more than a common passage.
+BANDS, BAND_REGISTERS = 36, 8
 _REGISTERS = BANDS * BAND_REGISTERS
 
 _WORD = re.compile(r"\w+")
 # Texts are sketched together up to this many characters, which bounds a task's memory.
 _CHUNK_CHARS = 2_000_000
+# Texts of one bucket are compared with each other in blocks of this many.
+_BLOCK_TEXTS = 256
 
 
 def words(text: str | None) -> list[str]:
@@ -90,6 +93,7 @@ def registers(owner: np.ndarray, elements: np.ndarray, weights: np.ndarray, text
     """The shingle that first reaches each register, per text."""
     first_time = np.full(texts * _REGISTERS, np.inf)
     first_element = np.zeros(texts * _REGISTERS, np.uint64)
+    latest = np.full(texts, np.inf)
     time = np.zeros(len(elements))
     for arrival in count(1):
         draw = _mixed(elements + np.uint64(arrival * 0x9E3779B97F4A7C15 % 2**64))
@@ -98,9 +102,9 @@ def registers(owner: np.ndarray, elements: np.ndarray, weights: np.ndarray, text
         np.minimum.at(first_time, register, time)
         won = first_time[register] == time
         first_element[register[won]] = elements[won]
-        waiting, position = np.unique(owner, return_inverse=True)
-        latest = first_time.reshape(texts, _REGISTERS)[waiting].max(axis=1)
-        running = time < latest[position]
+        waiting = np.flatnonzero(np.bincount(owner, minlength=texts))
+        latest[waiting] = first_time.reshape(texts, _REGISTERS)[waiting].max(axis=1)
+        running = time < latest[owner]
         if not running.any():
             return first_element.reshape(texts, _REGISTERS)
         owner, elements, weights, time = owner[running], elements[running], weights[running], time[running]
@@ -143,6 +147,12 @@ def sketched(text: Column | str) -> Column:
     return sketch(text)
 
 
+def _texts_of(ids: DataFrame, texts: DataFrame) -> DataFrame:
+    """The texts of some ids.  The ids are stored, so that Spark sees their size
+    and reads all other texts without sending them anywhere when the ids are few."""
+    return texts.join(stored(ids.distinct(), "wanted_ids"), "id", "left_semi")
+
+
 def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """The pairs (a, b) whose texts are similar enough."""
 
@@ -155,13 +165,54 @@ def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
             found.append(similarity(shingles(x), other) >= MIN_SIMILARITY)
         return pd.Series(found, dtype=bool)
 
-    involved = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    texts = texts.join(involved, "id", "left_semi")
+    texts = _texts_of(pairs.select(F.explode(F.array("a", "b")).alias("id")), texts)
     return (pairs.join(texts.withColumnsRenamed({"id": "a", "text": "text_a"}), "a")
             .join(texts.withColumnsRenamed({"id": "b", "text": "text_b"}), "b")
             .where(similar("b", "text_a", "text_b")).select("a", "b"))
 
 
+def _with_components(shared: DataFrame, links: DataFrame) -> DataFrame:
+    """The texts of each bucket with their components so far."""
+    component = components(links).withColumnRenamed("node", "id")
+    return stored(shared.join(component, "id", "left").withColumn("component", F.coalesce("component", "id")), "members")
+
+
+def _centres_apart(members: DataFrame) -> DataFrame:
+    """Pairs of a text and its bucket's centre that are in different components."""
+    centres = members.where("id = centre").select("bucket", F.col("component").alias("centre_component"))
+    return (members.join(centres, "bucket").where("component != centre_component")
+            .select(F.col("id").alias("a"), F.col("centre").alias("b")).distinct())
+
+
+def _similar_apart(members: DataFrame, texts: DataFrame) -> DataFrame:
+    """Similar texts (a, b) of one bucket that are in different components.
+
+    Only texts outside their centre's component have to be compared with the
+    rest of the bucket.  Both sides are dealt into blocks, and each pair of
+    blocks is one small group that returns nothing but the links it finds.
+    """
+    centres = members.where("id = centre").select("bucket", F.col("component").alias("main"))
+    rows = members.where("id != centre").join(centres, "bucket").withColumn("outside", F.col("component") != F.col("main"))
+    blocks = (rows.groupBy("bucket").agg(F.count_if("outside").alias("i"), F.count("*").alias("j")).where("i > 0")
+              .select("bucket", *[F.ceil(F.col(c) / _BLOCK_TEXTS).cast("int").alias(f"{c}s") for c in ("i", "j")]))
+    rows = stored(rows.join(blocks, "bucket"), "buckets_apart")
+    own, every = "cast(pmod(xxhash64(id), {0}) as int) {1}", "explode(sequence(0, {0} - 1)) {1}"
+    pieces = [rows.where(condition).selectExpr("id", "component", "bucket", f"{side} side", i.format("is", "i"), "js")
+              .selectExpr("id", "component", "bucket", "side", "i", j.format("js", "j"))
+              for condition, side, i, j in (("outside", "true", own, every), ("true", "false", every, own))]
+
+    def compare(group: pd.DataFrame) -> pd.DataFrame:
+        known = {key: shingles(text) for key, text in zip(group["id"], group["text"])}
+        sides = [list(part[["id", "component"]].itertuples(index=False)) for part in (group[group.side], group[~group.side])]
+        found = [(a, b) for a, x in sides[0] for b, y in sides[1]
+                 if x != y and similarity(known[a], known[b]) >= MIN_SIMILARITY]
+        return pd.DataFrame(found, columns=["a", "b"])
+
+    kind = members.schema["id"].dataType.simpleString()
+    return (pieces[0].unionByName(pieces[1]).join(_texts_of(rows.select("id"), texts), "id")
+            .groupBy("bucket", "i", "j").applyInPandas(compare, f"a {kind}, b {kind}").distinct())
+
+
 def near_duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Return (key, class_id) for every row: documents linked by similar pairs share a class.
 
@@ -169,11 +220,11 @@ def near_duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "te
     has ``key = class_id``.  Texts with the same words are copies; texts
     without words, null as empty, are copies only when equal.
 
-    Copies are merged first.  In each shared bucket all texts are compared
-    with its smallest key; most large groups become one component that way.
-    Then texts of one bucket that are still in different components are
-    compared with each other, so no link is missed and no group is expanded
-    into all its pairs.
+    Copies are merged first.  Every text is compared with the smallest key it
+    shares a bucket with, which joins most large groups.  Then texts are
+    compared with the centre of every bucket whose component is another, and
+    last with all texts of their buckets that are still in other components.
+    So no link is missed, and no group of duplicates is expanded into pairs.
     """
     texts = docs.select(F.col(key).alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     marks = stored(texts.select("id", sketched("text").alias("s")).select("id", "s.*"), "sketches")
@@ -184,19 +235,12 @@ def near_duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "te
     centres = rows.groupBy("bucket").agg(F.min("id").alias("centre"), F.max("id").alias("last")).where("centre < last")
     shared = stored(rows.join(centres.drop("last"), "bucket"), "shared_buckets")
 
-    near_centre = shared.where("id != centre").select(F.col("id").alias("a"), F.col("centre").alias("b")).distinct()
-    links = stored(_verified(near_centre, texts), "similar_pairs")
-
-    members = stored(shared.join(components(links).withColumnRenamed("node", "id"), "id", "left")
-                     .select("bucket", "id", "centre", F.coalesce("component", "id").alias("component")), "members")
-    groups = members.select("bucket", "component").distinct()
-    apart = (groups.withColumnRenamed("component", "x").join(groups.withColumnRenamed("component", "y"), "bucket")
-             .where("x < y"))
-    rest = (apart.join(members.select("bucket", F.col("component").alias("x"), F.col("id").alias("a")), ["bucket", "x"])
-            .join(members.select("bucket", F.col("component").alias("y"), F.col("id").alias("b"), "centre"),
-                  ["bucket", "y"])
-            .where("a != centre and b != centre").select("a", "b").distinct())
-    links = links.unionByName(_verified(stored(rest, "remaining_pairs"), texts))
+    with_centre = shared.where("id != centre").select(F.col("id").alias("a"), F.col("centre").alias("b"))
+    links = stored(_verified(with_centre.groupBy("a").agg(F.min("b").alias("b")), texts), "similar_pairs")
+    members = _with_components(shared, links)
+    found = _verified(stored(_centres_apart(members), "candidates"), texts)
+    links = stored(links.unionByName(found), "similar_pairs")
+    links = links.unionByName(_similar_apart(_with_components(shared, links), texts))
     classes = components(links).withColumnRenamed("node", "first")
     return (marks.select("id", "copy").join(firsts, "copy").join(classes, "first", "left")
             .select(F.col("id").alias(key), F.coalesce("component", "first").alias("class_id")))
