@@ -66,9 +66,14 @@ def curate_readings(releases: DataFrame) -> DataFrame:
     )
 
 
+def _moment(as_of) -> Column:
+    """A moment without time zone; passed as text, so the machine's zone cannot shift it."""
+    return F.lit(str(as_of)).cast("timestamp_ntz")
+
+
 def readings_known_at(raw: DataFrame, as_of) -> DataFrame:
     """Landed readings published at or before ``as_of``."""
-    return raw.where(F.col("released_at") <= F.lit(as_of).cast("timestamp_ntz"))
+    return raw.where(F.col("released_at") <= _moment(as_of))
 
 
 # --------------------------------------------------------------------------- bars
@@ -112,7 +117,7 @@ def curate_bars(raw: DataFrame) -> DataFrame:
 
 def bars_known_at(raw: DataFrame, as_of) -> DataFrame:
     """Raw deliveries received at or before ``as_of``."""
-    return raw.where(F.col("received_at") <= F.lit(as_of).cast("timestamp_ntz"))
+    return raw.where(F.col("received_at") <= _moment(as_of))
 
 
 # Sanity checks applied to surviving bars before they feed features.  Each

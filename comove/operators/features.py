@@ -71,6 +71,8 @@ def bar_months_from_cutoffs(
     bars = curated_bars.withColumnRenamed("symbol", "_symbol_key")
     inst = ["exchange_code", "_symbol_key"]
     cuts = inst_cutoffs.select(*_INST_CUT).distinct()
+    # The filter reaches the raw bars, so instruments without a pairing are dropped before curation.
+    bars = bars.join(cuts.select(*inst).distinct(), inst, "left_semi")
     monthly = aggregate_bars(bars, inst)
     whole = monthly.join(cuts, inst).where(F.col("period") >= F.col("cutoff"))
     partial_cuts = cuts.where(F.dayofmonth("cutoff") != 1)

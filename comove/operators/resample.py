@@ -31,9 +31,12 @@ def aggregate_bars(
     keys: Sequence[str] = INSTRUMENT,
     unit: str = "month",
     date_col: str = "trade_date",
+    totals: Sequence[str] = (),
 ) -> DataFrame:
     """Per key and calendar period: OHLC, mean close, mean volume, bar count.
 
+    ``totals`` names columns whose sums are added as ``total_<name>``.
+
     open is the earliest non-NULL open and close the latest non-NULL close:
     masking the ordering column makes ``min_by``/``max_by`` skip missing
     values instead of returning the earliest row's NULL.  Periods without bars
@@ -48,6 +51,7 @@ def aggregate_bars(
         F.avg("close").alias("avg_close"),
         F.avg("volume").cast("double").alias("avg_volume"),
         F.count(F.lit(1)).alias("n_days"),
+        *[F.sum(c).alias(f"total_{c}") for c in totals],
     )
 
 

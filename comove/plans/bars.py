@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from comove.functions.exprs import pct_change
 from comove.operators import curate
 from comove.operators import resample as rs
 from comove.operators import stats
@@ -73,19 +74,17 @@ def monthly_bars_gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def exchange_monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per exchange and month: instruments, bars, volume and mean monthly return.
 
-    Both inputs are first reduced per instrument and month (map-side
-    combined), so a venue holding a large share of all bars is summed from
-    pre-aggregated rows rather than raw bars.
+    One pass reduces the bars per instrument and month (combined map-side), so
+    a venue holding a large share of all bars is summed from few rows.  The
+    return needs only the previous row, as months without bars have none.
     """
-    bars = inputs.bars(spark, data_dir)
-    per_inst = bars.groupBy(*INST, F.trunc("trade_date", "month").alias("period")).agg(
-        F.count(F.lit(1)).alias("_bars"), F.sum("volume").alias("_volume"))
-    returns = rs.resample(bars, INST, "month", with_return=True).where(F.col("n_days") > 0).select(
-        *INST, "period", "return_pct")
-    joined = per_inst.join(returns, [*INST, "period"], "left")
-    return joined.groupBy("exchange_code", "period").agg(
-        F.count(F.lit(1)).alias("n_instruments"), F.sum("_bars").alias("n_bars"),
-        F.sum("_volume").alias("total_volume"), F.count("return_pct").alias("n_returns"),
+    months = rs.aggregate_bars(inputs.bars(spark, data_dir), INST, "month", totals=["volume"])
+    before = Window.partitionBy(*INST).orderBy("period")
+    follows = F.lag("period").over(before) == F.add_months("period", -1)
+    change = F.when(follows, pct_change("close", F.lag("close").over(before)))
+    return months.withColumn("return_pct", change).groupBy("exchange_code", "period").agg(
+        F.count(F.lit(1)).alias("n_instruments"), F.sum("n_days").alias("n_bars"),
+        F.sum("total_volume").alias("total_volume"), F.count("return_pct").alias("n_returns"),
         F.avg("return_pct").alias("mean_return_pct"))
 
 

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from comove.operators import stats
 from comove.plans import bars as bar_jobs
 from comove.plans import pairs as pair_jobs
-from comove.plans.learning import fit_direction_model, instrument_return_clusters
+from comove.plans.learning import (direction_classifier, direction_examples, fit_direction_model,
+                                   instrument_return_clusters)
 from comove.plans import inputs
 
 
@@ -91,10 +92,32 @@ def test_clusters_separate_two_made_up_groups(spark, scratch):
                 d = dt.date(2020 + m // 12, m % 12 + 1, 10)
                 rows.append((f"{g}{k}", "XTST", d, price, price, price, price, 100, "v",
                              dt.datetime(2030, 1, 1)))
+    # An instrument that stopped trading long before the others started.
+    rows += [("OLD", "XTST", dt.date(2001, m, 10), 10.0 + m % 3, 13.0, 9.0, 10.0 + m % 3, 100, "v",
+              dt.datetime(2030, 1, 1)) for m in range(1, 8)]
     folder = f"{scratch}/data"
     spark.createDataFrame(rows, SCHEMAS["daily_bars"]).write.parquet(f"{folder}/daily_bars.parquet")
-    out = instrument_return_clusters(spark, folder, k=2, months=24).collect()
+    out = instrument_return_clusters(spark, folder, k=2).collect()
     cluster = {r.symbol: r.cluster for r in out}
     assert len({cluster[f"A{k}"] for k in range(4)}) == 1
     assert len({cluster[f"B{k}"] for k in range(4)}) == 1
     assert cluster["A0"] != cluster["B0"]
+    assert len(out) == 9 and {r.n_returns for r in out if r.symbol == "OLD"} == {6}
+
+
+def test_direction_label_is_the_next_calendar_month(spark):
+    # Made-up features: March is missing, so February has no label, nor has the latest month.
+    rows = [(1, dt.date(2020, m, 1), float(m), 10.0 * m, 1.0, r, 2.0, 0.5) for m, r in ((1, 1.0), (2, 2.0), (4, -3.0), (5, 4.0))]
+    table = spark.createDataFrame(rows, "pair_id long, period date, indicator double, close double, "
+                                        "indicator_pct_change double, return_pct double, range_pct double, rolling_corr double")
+    found = {r.period.month: r for r in direction_examples(table).collect()}
+    assert {m: r.label for m, r in found.items()} == {1: 1.0, 2: None, 4: 1.0, 5: None}
+    # The first month has nothing to be compared with; the second is one deviation of two values above their mean.
+    assert found[1].indicator_z == 0.0 and abs(found[2].indicator_z - 0.5 ** 0.5) < 1e-12
+
+
+def test_every_latest_month_gets_a_direction(spark, small_dir):
+    scored = direction_classifier(spark, small_dir)
+    latest = scored.groupBy("pair_id").agg(F.max_by("predicted_up", "period").alias("up"), F.max_by("split", "period").alias("split"))
+    assert {(r.split, r.up is None) for r in latest.collect()} == {("latest", False)}
+    assert scored.where("split = 'train'").count() > 0 and scored.where("split = 'test'").count() > 0
