@@ -171,16 +171,14 @@ def merge_monthly_batch(batch_raw: DataFrame, bars_path: str, months_path: str)
             touched.select(*INST).distinct(), INST, "left_semi").select(*INST, "period"))
     span = spans.groupBy(*INST).agg(F.min("period").alias("_lo"), F.max("period").alias("_hi"))
     calendar = span.select(*INST, F.explode(F.sequence("_lo", "_hi", F.expr("make_ym_interval(0, 1)"))).alias("period"))
+    if stored is not None:
+        # Stored months that the batch does not touch stay as they are.
+        calendar = calendar.join(stored.select(*INST, "period"), [*INST, "period"], "left_anti")
     empty = calendar.select(
         *INST, "period", *[F.lit(None).cast("double").alias(c) for c in rs.MEASURES],
         F.lit(0).cast("bigint").alias("n_days"), F.lit(0).alias("_priority"))
-    changes = recomputed.select(*INST, "period", *rs.MEASURES, "n_days", F.lit(2).alias("_priority")) \
+    changes = recomputed.select(*INST, "period", *rs.MEASURES, "n_days", F.lit(1).alias("_priority")) \
         .unionByName(empty)
-    if stored is not None:
-        # Stored rows outrank generated empty months but not recomputed ones.
-        existing = stored.drop("_year").join(calendar, [*INST, "period"], "left_semi").select(
-            *INST, "period", *rs.MEASURES, "n_days", F.lit(1).alias("_priority"))
-        changes = changes.unionByName(existing)
     cols = [*rs.MEASURES, "n_days"]
     best = changes.groupBy(*INST, "period").agg(F.max(F.struct("_priority", *cols)).alias("_r"))
     rows = best.select(*INST, "period", F.date_sub(F.add_months("period", 1), 1).alias("period_end"),

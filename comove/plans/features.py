@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 from comove.operators import curate
 from comove.operators import features as feat
 from comove.plans import inputs
-from comove.session import checkpoint_root, work_path
+from comove.session import checkpoint_root, input_state_path, work_path
 from comove.sources import csv as csvio
 from comove.sources import store
+from comove.sources.tables import table_path
 
 log = logging.getLogger(__name__)
 
@@ -179,11 +180,6 @@ def load_published_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --------------------------------------------------------------------------- resumable build
 
-def _run_key(data_dir: str) -> str:
-    import hashlib
-    return hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:16]
-
-
 def _materialized(spark: SparkSession, base: str, name: str, build) -> DataFrame:
     """The committed copy of ``name`` below ``base``, writing it on first use."""
     path = store.latest_path(spark, f"{base}/{name}")
@@ -193,21 +189,24 @@ def _materialized(spark: SparkSession, base: str, name: str, build) -> DataFrame
 
 
 def resume_feature_build(spark: SparkSession, data_dir: str, batch_size: int = 50,
-                         run_dir: str | None = None, max_batches: int | None = None) -> DataFrame:
+                         run_dir: str | None = None) -> DataFrame:
     """Build the feature table in batches of pairings, resuming after a stop.
 
-    State lives in ``run_dir`` (by default a folder derived from ``data_dir``
-    below the checkpoint folder): the curated inputs, written once, and one
+    State lives in ``run_dir`` (by default a folder below the checkpoint
+    folder that belongs to the input files as they are; changed files start a
+    new run): the curated inputs, written once, and one
     committed folder per finished batch holding its feature rows and the ids
     of its pairings.  A batch becomes visible only when its commit record is
     appended, after both folders are complete; on restart, pairings listed
-    by committed batches are skipped.  ``max_batches`` stops the run early
-    (as an interruption would).  The result is the union of committed
-    batches, which equals the one-pass table once every pairing is done.
+    by committed batches are skipped.  A batch reads only the bars of its own
+    instruments, which lie together in the stored copy.  The result is the
+    union of committed batches.
     """
-    base = run_dir or work_path(spark, "resume_feature_build", _run_key(data_dir))
+    base = run_dir or store.state_folder(
+        spark, input_state_path(spark, "resume_feature_build", data_dir),
+        [table_path(data_dir, t) for t in ("pairings", "indicator_readings", "daily_bars")], may_grow=False)
     readings = _materialized(spark, base, "curated_readings", lambda: inputs.readings(spark, data_dir))
-    bars = _materialized(spark, base, "curated_bars", lambda: inputs.bars(spark, data_dir))
+    bars = _materialized(spark, base, "curated_bars", lambda: inputs.bars(spark, data_dir).sort("exchange_code", "symbol"))
     batches = f"{base}/batches"
 
     def committed_paths() -> list[str]:
@@ -224,8 +223,6 @@ def resume_feature_build(spark: SparkSession, data_dir: str, batch_size: int = 5
     n_batches = max(1, -(-n_remaining // batch_size)) if n_remaining else 0
     bucket = F.pmod(F.xxhash64("pair_id"), F.lit(n_batches)) if n_batches else None
     for b in range(n_batches):
-        if max_batches is not None and b >= max_batches:
-            break
         batch = remaining.where(bucket == b)
         path = f"{batches}/b={store.new_version()}"
         feat.feature_table(batch, readings, bars).write.parquet(f"{path}/features")

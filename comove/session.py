@@ -10,6 +10,7 @@ is remembered under a key of this library's own.
 
 from __future__ import annotations
 
+import hashlib
 import re
 import tempfile
 import uuid
@@ -62,3 +63,8 @@ def work_path(spark: SparkSession, *parts: str) -> str:
 def new_run_path(spark: SparkSession, *parts: str) -> str:
     """A fresh, never reused path for one run of a job."""
     return work_path(spark, *parts, f"run-{uuid.uuid4().hex[:12]}")
+
+
+def input_state_path(spark: SparkSession, job: str, data_dir: str) -> str:
+    """Where a job keeps what it must remember about one data folder."""
+    return work_path(spark, job, hashlib.sha256(data_dir.rstrip("/").encode()).hexdigest()[:16])

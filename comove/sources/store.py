@@ -75,11 +75,6 @@ def latest_path(spark: SparkSession, base: str, label: str | None = None) -> str
     return row["path"] if row else None
 
 
-def read_latest(spark: SparkSession, base: str, fmt: str = "parquet", label: str | None = None) -> DataFrame | None:
-    path = latest_path(spark, base, label)
-    return None if path is None else spark.read.format(fmt).load(path)
-
-
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a Parquet table has been written at ``path``."""
     try:
@@ -111,22 +106,24 @@ def _partition_log(spark: SparkSession, base: str) -> DataFrame | None:
         raise
 
 
-def partition_paths(spark: SparkSession, base: str) -> list[str]:
-    """Folder of the newest committed version of every partition of ``base``.
+def partition_paths(spark: SparkSession, base: str, parts: list[str] | None = None) -> list[str]:
+    """Folder of the newest committed version of every partition of ``base``, or of some.
 
     One entry per partition value (a year or a bucket), so the list stays
-    small whatever the number of rows.
+    small whatever the number of rows.  Partitions left without rows have none.
     """
     log = _partition_log(spark, base)
     if log is None:
         return []
+    if parts is not None:
+        log = log.where(F.col("part").isin(parts))
     latest = log.groupBy("part").agg(F.max(F.struct("version", "path")).alias("_v"))
-    return [r["path"] for r in latest.select("_v.path").collect()]
+    return [r["path"] for r in latest.select("_v.path").collect() if r["path"]]
 
 
-def read_partitioned(spark: SparkSession, base: str) -> DataFrame | None:
-    """The current content of a partitioned table, or None when empty."""
-    paths = partition_paths(spark, base)
+def read_partitioned(spark: SparkSession, base: str, parts: list[str] | None = None) -> DataFrame | None:
+    """The current content of a partitioned table, or None when it has no rows."""
+    paths = partition_paths(spark, base, parts)
     return spark.read.parquet(*paths) if paths else None
 
 
@@ -134,31 +131,68 @@ def upsert_partitions(batch: DataFrame, base: str, partition_col: str, merge) ->
     """Merge ``batch`` into the table at ``base``, replacing only touched partitions.
 
     ``merge(rows)`` receives the current rows of the partitions the batch
-    touches together with the batch, and returns their new content.  The
-    new content is written copy-on-write into a fresh version folder and
-    then committed partition by partition in an append-only log; readers
-    take the newest committed version of each partition, so a half-written
-    batch is never visible and older versions stay readable.  Nothing is
-    deleted.  ``merge`` must be idempotent and order-independent, which
-    makes re-running a batch after a failure safe.
+    touches together with the batch, and returns their new content.  Only
+    those partitions are read.  The new content is written copy-on-write into
+    a fresh version folder, a large partition by several tasks, and then
+    committed partition by partition in an append-only log, also where no row
+    is left.  Readers take the newest committed version of each partition, so
+    a half-written batch is never visible and older versions stay readable.
+    Nothing is deleted.  ``merge`` must be idempotent and order-independent,
+    which makes re-running a batch after a failure safe.
     """
     spark = batch.sparkSession
-    stored = read_partitioned(spark, base)
-    if stored is not None:
-        touched = batch.select(partition_col).distinct()
-        rows = stored.join(touched, partition_col, "left_semi").select(*batch.columns).unionByName(batch)
-    else:
-        rows = batch
+    touched = [str(r[0]) for r in batch.select(partition_col).distinct().collect()]
+    stored = read_partitioned(spark, base, touched)
+    merged = merge(batch if stored is None else stored.select(*batch.columns).unionByName(batch))
     version = new_version()
     folder = f"{base}/v={version}"
-    merged = merge(rows)
     # Folders are keyed by a copy of the partition column, so each version
     # folder read on its own still holds every column.
-    (merged.withColumn("_part", F.col(partition_col)).repartition("_part")
+    (merged.withColumn("_part", F.col(partition_col)).hint("rebalance", "_part")
      .write.mode("errorifexists").partitionBy("_part").parquet(folder))
-    written = spark.read.parquet(folder).select("_part").distinct().collect() if exists(spark, folder) else []
-    if written:
-        entries = [(version, str(r[0]), f"{folder}/_part={r[0]}") for r in written]
+    kept = {str(r[0]) for r in spark.read.parquet(folder).select("_part").distinct().collect()} if exists(spark, folder) else set()
+    entries = [(version, part, f"{folder}/_part={part}" if part in kept else "") for part in touched]
+    if entries:
         spark.createDataFrame(entries, _PART_SCHEMA).coalesce(1).write.mode("append").json(f"{base}/{_PARTS}")
     current = read_partitioned(spark, base)
     return current if current is not None else spark.createDataFrame([], merged.schema)
+
+
+# --------------------------------------------------------------------------- state tied to input files
+
+_STATE_SCHEMA = "version string, state string, newest timestamp, digest decimal(38,0)"
+
+
+def state_folder(spark: SparkSession, base: str, inputs: list[str], may_grow: bool) -> str:
+    """The folder below ``base`` where a job over these input files left its state, or a new one.
+
+    State is reused while the files it was made from are unchanged.  With
+    ``may_grow`` newer files may have come since, as for a stream.
+    """
+    files = None
+    for path in inputs:
+        listed = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path).select(
+            "path", "modificationTime", "length")
+        files = listed if files is None else files.unionByName(listed)
+    digest = F.sum(F.xxhash64("path", "modificationTime", "length").cast("decimal(38,0)"))
+    newest, now = files.agg(F.max("modificationTime"), digest).first()
+    try:
+        last = spark.read.schema(_STATE_SCHEMA).json(f"{base}/_states").orderBy(F.desc("version")).first()
+    except Exception as err:  # no state has been recorded yet
+        if "PATH_NOT_FOUND" not in str(err):
+            raise
+        last = None
+    if last is not None:
+        known = files.where(F.col("modificationTime") <= F.lit(last["newest"])) if may_grow else files
+        if known.agg(digest).first()[0] == last["digest"]:
+            if now == last["digest"]:
+                return last["state"]
+            state = last["state"]
+        else:
+            last = None
+    version = new_version()
+    if last is None:
+        state = f"{base}/state-{version}"
+    (spark.createDataFrame([(version, state, newest, now)], _STATE_SCHEMA).coalesce(1)
+     .write.mode("append").json(f"{base}/_states"))
+    return state

@@ -45,10 +45,6 @@ SCHEMAS: dict[str, T.StructType] = {
         ("range_end", _D), ("sync_all", T.BooleanType())),
 }
 
-# Tables whose size does not grow with the data set; safe to broadcast.
-FIXED_SIZE_TABLES = frozenset({"exchanges", "view_ranges"})
-
-
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
@@ -58,10 +54,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def stream_source(data_dir: str, name: str) -> tuple[str, str]:
-    """Folder and file-name filter that select one table's files for streaming.
+def stream_path(data_dir: str, name: str) -> str:
+    """Where a stream finds the files of table ``name``.
 
-    A file stream source watches a folder; the filter keeps it to the files
-    of table ``name`` (``<name>.parquet`` or files below that folder).
+    A file stream wants a folder.  The pattern, which only this table fits,
+    works for a table that is one file and for one that is a folder of files.
     """
-    return data_dir.rstrip("/"), f"{name}.parquet"
+    return f"{data_dir.rstrip('/')}/{name}.parque[t]"

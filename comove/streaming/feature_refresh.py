@@ -22,9 +22,9 @@ from pyspark.sql import functions as F
 from comove.operators import curate
 from comove.operators import features as feat
 from comove.plans.curation import upsert_bars, upsert_readings
-from comove.session import new_run_path
+from comove.session import input_state_path
 from comove.sources import store
-from comove.sources.tables import read_table, stream_source
+from comove.sources.tables import read_table, stream_path
 from comove.streaming.monthly_bars import file_stream
 
 BUCKETS = 64
@@ -67,12 +67,12 @@ def _feature_schema(spark: SparkSession):
     return spark.createDataFrame([], cols).schema
 
 
-def run_feature_refresh(spark: SparkSession, pairings: DataFrame, readings_source: tuple[str, str | None],
-                        bars_source: tuple[str, str | None], state_dir: str,
+def run_feature_refresh(spark: SparkSession, pairings: DataFrame, readings_source: str, bars_source: str,
+                        state_dir: str,
                         files_per_trigger: int | None = None) -> DataFrame:
     """Run both streams over the files available now; return the published table.
 
-    Each source is a (folder, file-name filter) pair.  Running again with the
+    Each source is a folder of files or a pattern.  Running again with the
     same ``state_dir`` resumes from the checkpoints.
     """
     ledger, bars_path = f"{state_dir}/ledger", f"{state_dir}/bars"
@@ -97,7 +97,7 @@ def run_feature_refresh(spark: SparkSession, pairings: DataFrame, readings_sourc
         rebuild_pairings(spark, affected, ledger, bars_path, features_path)
 
     def run(table, source, handler, name):
-        stream = file_stream(spark, table, source[0], source[1], files_per_trigger)
+        stream = file_stream(spark, table, source, files_per_trigger)
         q = (stream.writeStream.foreachBatch(handler)
              .option("checkpointLocation", f"{state_dir}/checkpoint_{name}")
              .trigger(availableNow=True).start())
@@ -113,6 +113,9 @@ def run_feature_refresh(spark: SparkSession, pairings: DataFrame, readings_sourc
 
 def stream_feature_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feature table maintained from the readings and deliveries streams."""
-    return run_feature_refresh(spark, read_table(spark, data_dir, "pairings"),
-                               stream_source(data_dir, "indicator_readings"), stream_source(data_dir, "daily_bars"),
-                               new_run_path(spark, "stream_feature_refresh"))
+    sources = [stream_path(data_dir, "indicator_readings"), stream_path(data_dir, "daily_bars")]
+    # Changed pairings concern all published rows, so they start a new state.
+    pairings = store.state_folder(spark, input_state_path(spark, "stream_feature_refresh", data_dir),
+                                  [stream_path(data_dir, "pairings")], may_grow=False)
+    state = store.state_folder(spark, pairings, sources, may_grow=True)
+    return run_feature_refresh(spark, read_table(spark, data_dir, "pairings"), *sources, state)

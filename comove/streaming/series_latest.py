@@ -15,9 +15,9 @@ from comove.functions.exprs import stable_round
 from comove.operators import curate
 from comove.operators import series as ser
 from comove.plans.curation import upsert_readings
-from comove.session import new_run_path
+from comove.session import input_state_path
 from comove.sources import store
-from comove.sources.tables import stream_source
+from comove.sources.tables import stream_path
 from comove.streaming.monthly_bars import file_stream
 
 
@@ -31,15 +31,14 @@ def latest_per_series(curated: DataFrame) -> DataFrame:
                          stable_round(F.col("value") - F.col("prev_value")).alias("delta"))
 
 
-def run_series_latest(spark: SparkSession, folder: str, state_dir: str, name_filter: str | None = None,
-                      files_per_trigger: int | None = None) -> DataFrame:
+def run_series_latest(spark: SparkSession, folder: str, state_dir: str, files_per_trigger: int | None = None) -> DataFrame:
     ledger = f"{state_dir}/ledger"
 
     def merge(batch: DataFrame, _batch_id: int) -> None:
         if not batch.isEmpty():
             upsert_readings(batch, ledger)
 
-    stream = file_stream(spark, "indicator_readings", folder, name_filter, files_per_trigger)
+    stream = file_stream(spark, "indicator_readings", folder, files_per_trigger)
     query = (stream.writeStream.foreachBatch(merge)
              .option("checkpointLocation", f"{state_dir}/checkpoint")
              .trigger(availableNow=True).start())
@@ -50,5 +49,6 @@ def run_series_latest(spark: SparkSession, folder: str, state_dir: str, name_fil
 
 def stream_series_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest month per series maintained from the readings stream."""
-    folder, name = stream_source(data_dir, "indicator_readings")
-    return run_series_latest(spark, folder, new_run_path(spark, "stream_series_latest"), name)
+    source = stream_path(data_dir, "indicator_readings")
+    state = store.state_folder(spark, input_state_path(spark, "stream_series_latest", data_dir), [source], may_grow=True)
+    return run_series_latest(spark, source, state)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -13,9 +14,11 @@ from comove.operators import resample as rs
 from comove.plans import bars as bar_jobs
 from comove.plans import features as feature_jobs
 from comove.plans.curation import upsert_bars, upsert_readings
+from comove.plans import inputs
+from comove.sources import store
 from comove.sources.tables import read_table
 from comove.streaming import monthly_bars, series_latest
-from comove.streaming.feature_refresh import run_feature_refresh
+from comove.streaming.feature_refresh import run_feature_refresh, stream_feature_refresh
 
 
 def _rows(df, cols=None):
@@ -62,18 +65,47 @@ def test_monthly_upsert_equals_one_pass(spark, small_dir):
     assert _rows(got) == _rows(expected.select(*got.columns))
 
 
-def test_stream_monthly_bars_over_many_files_with_restart(spark, small_dir, scratch):
+def test_stream_resumes_between_two_batches(spark, small_dir, scratch, monkeypatch):
     raw = read_table(spark, small_dir, "daily_bars")
     src = os.path.join(scratch, "src")
     _split_files(raw, src, 3, "received_at")
-    state = os.path.join(scratch, "state")
-    # First run sees one file per trigger; a second run resumes from the checkpoint.
-    monthly_bars.run_monthly_bars(spark, src, state, name_filter=None, files_per_trigger=1)
-    got = monthly_bars.run_monthly_bars(spark, src, state, name_filter=None, files_per_trigger=1)
+    state, merged, plain = os.path.join(scratch, "state"), [], monthly_bars.merge_monthly_batch
+
+    def stop_at_second(batch, *paths):
+        if len(merged) == 1:
+            merged.append("stopped")
+            raise RuntimeError("stopped for the test")
+        merged.append(batch.count())
+        return plain(batch, *paths)
+
+    monkeypatch.setattr(monthly_bars, "merge_monthly_batch", stop_at_second)
+    with pytest.raises(Exception, match="stopped for the test"):
+        monthly_bars.run_monthly_bars(spark, src, state, files_per_trigger=1)
+    got = monthly_bars.run_monthly_bars(spark, src, state, files_per_trigger=1)
+    # The first batch is not merged again.
+    assert len(merged) == 4 and merged[0] + merged[2] + merged[3] == raw.count()
     expected = bar_jobs.resample_monthly(spark, small_dir)
     assert _rows(got) == _rows(expected.select(*got.columns))
 
 
+def test_registered_streams_read_folder_tables_and_go_on(spark, small_dir, scratch):
+    folder = os.path.join(scratch, "data")
+    for name in ("daily_bars", "indicator_readings", "pairings"):
+        read_table(spark, small_dir, name).repartition(3).write.parquet(f"{folder}/{name}.parquet")
+    months = bar_jobs.resample_monthly(spark, small_dir)
+    assert _rows(monthly_bars.stream_monthly_bars(spark, folder)) == _rows(months)
+    latest = series_latest.latest_per_series(inputs.readings(spark, small_dir))
+    assert _rows(series_latest.stream_series_latest(spark, folder)) == _rows(latest)
+    table = feature_jobs.features(spark, small_dir)
+    assert _rows(stream_feature_refresh(spark, folder)) == _rows(table)
+    # Made-up late reading: the next call takes up only the new file.
+    late = read_table(spark, small_dir, "indicator_readings").limit(1).withColumn(
+        "released_at", F.lit("2099-01-01 00:00:00").cast("timestamp_ntz")).withColumn("value", F.lit(1234.5))
+    late.write.mode("append").parquet(f"{folder}/indicator_readings.parquet")
+    again = series_latest.latest_per_series(inputs.readings(spark, folder))
+    assert _rows(series_latest.stream_series_latest(spark, folder)) == _rows(again)
+
+
 def test_stream_series_latest(spark, small_dir, scratch):
     raw = read_table(spark, small_dir, "indicator_readings")
     src = os.path.join(scratch, "src")
@@ -88,22 +120,46 @@ def test_stream_feature_refresh_converges(spark, small_dir, scratch):
     readings_src, bars_src = os.path.join(scratch, "r"), os.path.join(scratch, "b")
     _split_files(read_table(spark, small_dir, "indicator_readings"), readings_src, 2, "released_at")
     _split_files(read_table(spark, small_dir, "daily_bars"), bars_src, 2, "received_at")
-    got = run_feature_refresh(spark, read_table(spark, small_dir, "pairings"), (readings_src, None),
-                              (bars_src, None), os.path.join(scratch, "state"), files_per_trigger=1)
+    got = run_feature_refresh(spark, read_table(spark, small_dir, "pairings"), readings_src, bars_src,
+                              os.path.join(scratch, "state"), files_per_trigger=1)
     expected = feature_jobs.features(spark, small_dir)
     assert _rows(got) == _rows(expected.select(*got.columns))
 
 
-def test_resume_after_stop_equals_full_build(spark, small_dir, scratch):
-    run_dir = os.path.join(scratch, "run")
-    partial = feature_jobs.resume_feature_build(spark, small_dir, batch_size=1, run_dir=run_dir, max_batches=1)
-    done_after_stop = partial.select("pair_id").distinct().count()
-    final = feature_jobs.resume_feature_build(spark, small_dir, batch_size=2, run_dir=run_dir)
+def test_resume_after_stop_equals_full_build(spark, small_dir, scratch, monkeypatch):
+    run_dir, built, plain = os.path.join(scratch, "run"), [], feature_jobs.feat.feature_table
+
+    def stop_at_second(pairings, *args, **kwargs):
+        if len(built) == 1:
+            raise RuntimeError("stopped for the test")
+        built.append({r.pair_id for r in pairings.select("pair_id").collect()})
+        return plain(pairings, *args, **kwargs)
+
     expected = feature_jobs.features(spark, small_dir)
-    assert done_after_stop <= 1
+    monkeypatch.setattr(feature_jobs.feat, "feature_table", stop_at_second)
+    with pytest.raises(RuntimeError, match="stopped for the test"):
+        feature_jobs.resume_feature_build(spark, small_dir, batch_size=2, run_dir=run_dir)
+    later = []
+    monkeypatch.setattr(feature_jobs.feat, "feature_table", lambda pairings, *args, **kwargs: (
+        later.extend(r.pair_id for r in pairings.select("pair_id").collect()), plain(pairings, *args, **kwargs))[1])
+    final = feature_jobs.resume_feature_build(spark, small_dir, batch_size=2, run_dir=run_dir)
+    assert later and not built[0] & set(later)
     assert _rows(final) == _rows(expected.select(*final.columns))
-    again = feature_jobs.resume_feature_build(spark, small_dir, batch_size=1, run_dir=run_dir)
-    assert _rows(again) == _rows(final)
+
+
+def test_one_day_rewrites_one_year_and_removed_rows_stay_removed(spark, small_dir, scratch):
+    raw = read_table(spark, small_dir, "daily_bars")
+    bars, months = os.path.join(scratch, "bars"), os.path.join(scratch, "months")
+    bar_jobs.merge_monthly_batch(raw, bars, months)
+    before = set(store.partition_paths(spark, months))
+    day = raw.agg(F.max("trade_date")).first()[0]
+    got = bar_jobs.merge_monthly_batch(raw.where(F.col("trade_date") == F.lit(day)), bars, months)
+    assert len(before) > 1 and len(set(store.partition_paths(spark, months)) - before) == 1
+    assert _rows(got) == _rows(bar_jobs.resample_monthly(spark, small_dir))
+    base, row = os.path.join(scratch, "t"), spark.createDataFrame([(1, 5)], "p int, v int")
+    store.upsert_partitions(row, base, "p", lambda r: r)
+    assert store.upsert_partitions(row, base, "p", lambda r: r.where("v > 5")).count() == 0
+    assert store.read_partitioned(spark, base) is None
 
 
 def test_unchanged_refresh_reports_nothing(spark, small_dir):
@@ -137,7 +193,6 @@ def test_csv_with_blank_first_header_reads_period_by_position(spark, scratch):
 
 
 def test_earlier_versions_stay_readable(spark, scratch):
-    from comove.sources import store
     base = os.path.join(scratch, "table")
     first = spark.createDataFrame([(2020, 1, 1.0), (2021, 2, 2.0)], "y int, k int, v double")
 
