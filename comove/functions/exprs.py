@@ -56,12 +56,6 @@ def month_start(c: ColumnOrName) -> Column:
     return F.trunc(_col(c).cast("date"), "month")
 
 
-def months_between_periods(later: ColumnOrName, earlier: ColumnOrName) -> Column:
-    """Whole calendar months from ``earlier`` to ``later`` (both month starts)."""
-    a, b = _col(later), _col(earlier)
-    return ((F.year(a) - F.year(b)) * 12 + F.month(a) - F.month(b)).cast("int")
-
-
 def normalize_symbol(c: ColumnOrName = "symbol") -> Column:
     """Ticker with surrounding white space removed and upper-cased."""
     return F.upper(F.trim(_col(c)))

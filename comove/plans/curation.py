@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 from comove.functions.exprs import nan_to_null, normalize_symbol, stable_round
 from comove.operators import curate
 from comove.plans import inputs
-from comove.session import new_run_path
+from comove.session import input_state_path
 from comove.sources import store
-from comove.sources.tables import read_table
+from comove.sources.tables import read_table, table_path
 
 READING_COLUMNS = ["series_id", "period", "value", "released_at", "first_released_at", "n_releases"]
 BAR_COLUMNS = ["exchange_code", "symbol", "trade_date", "open", "high", "low", "close", "volume",
@@ -41,9 +41,17 @@ def upsert_readings(batch_raw: DataFrame, ledger_path: str) -> DataFrame:
 
 
 def ingest_indicator_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land every reading into a new curated store; one current value per series and month."""
+    """Land every reading into the curated store; one current value per series and month.
+
+    The store of these files lasts: a later call merges what has been added since.
+    """
     return upsert_readings(read_table(spark, data_dir, "indicator_readings"),
-                           new_run_path(spark, "curated", "reading_releases"))
+                           _lasting_store(spark, data_dir, "indicator_readings"))
+
+
+def _lasting_store(spark: SparkSession, data_dir: str, name: str) -> str:
+    return store.state_folder(spark, input_state_path(spark, f"curated/{name}", data_dir),
+                              [table_path(data_dir, name)], may_grow=True)
 
 
 # --------------------------------------------------------------------------- bars
@@ -64,14 +72,14 @@ def upsert_bars(batch_raw: DataFrame, table_path: str) -> DataFrame:
 
 
 def ingest_daily_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land every delivery into a new curated bars table; failing rows are quarantined.
+    """Land every delivery into the curated bars table; failing rows are quarantined.
 
-    The quarantine table (one row per failing bar and check, ``reason``) is
-    written beside the curated table.
+    The table of these files lasts, as for readings.  The quarantine (one row
+    per failing bar and check, ``reason``) is a snapshot beside it.
     """
-    base = new_run_path(spark, "curated", "daily_bars")
+    base = _lasting_store(spark, data_dir, "daily_bars")
     table = upsert_bars(read_table(spark, data_dir, "daily_bars"), f"{base}/bars")
-    curate.quarantine_bars(table).write.mode("errorifexists").parquet(f"{base}/quarantine")
+    store.write_snapshot(curate.quarantine_bars(table), f"{base}/quarantine")
     return table
 
 
@@ -260,3 +268,34 @@ def profile_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     months = resample(inputs.bars(spark, data_dir))
     bars = table_profile(months, "bars", F.concat_ws(":", "exchange_code", "symbol"), "close")
     return readings.unionByName(bars)
+
+
+# --------------------------------------------------------------------------- seasonal adjustment
+
+def adjust_seasonally(readings: DataFrame) -> DataFrame:
+    """Split each series' values (series_id, period, value) into trend, yearly pattern and the rest.
+
+    ``trend`` is the average over a year centred on the month, with the two
+    outer months counting half; ``seasonal_effect`` is how far a calendar
+    month usually lies from it, the twelve effects of a series adding up to 0.
+    Missing months are not bridged.
+    """
+    number = F.year("period") * 12 + F.month("period")
+    rows = readings.select("series_id", "period", "value", number.alias("_n"))
+    near = Window.partitionBy("series_id").orderBy("_n")
+    inner, outer = near.rangeBetween(-5, 5), near.rangeBetween(-6, 6)
+    total = (F.sum("value").over(inner) + F.sum("value").over(outer)) / 24
+    rows = rows.withColumn("trend", F.when(F.count("value").over(outer) == 13, total)).withColumn("_month", F.month("period"))
+    effects = (rows.groupBy("series_id", "_month").agg(F.avg(F.col("value") - F.col("trend")).alias("_raw"))
+               .withColumn("_mean", F.avg("_raw").over(Window.partitionBy("series_id")))
+               .withColumn("_known", F.count("_raw").over(Window.partitionBy("series_id"))))
+    effect = F.when(F.col("_known") == 12, F.col("_raw") - F.col("_mean"))
+    return (rows.join(effects, ["series_id", "_month"]).withColumn("seasonal_effect", effect)
+            .select("series_id", "period", "value", "trend", "seasonal_effect",
+                    (F.col("value") - F.col("seasonal_effect")).alias("adjusted")))
+
+
+def seasonally_adjust_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings of all series that are published unadjusted, with their yearly pattern removed."""
+    unadjusted = read_table(spark, data_dir, "indicator_series").where("seasonal = 'NSA'").select("series_id")
+    return adjust_seasonally(inputs.readings(spark, data_dir).join(unadjusted, "series_id", "left_semi"))

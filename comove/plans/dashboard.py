@@ -13,8 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from comove.functions.exprs import period_label
-from comove.plans.features import headline_pair_features
-from comove.sources.tables import read_table
+from comove.operators import series as ser
+from comove.operators.features import FEATURE_VALUES
+from comove.plans.features import features, headline_pair_features
+from comove.plans.pairs import headline_figures
+from comove.session import input_state_path
+from comove.sources import store
+from comove.sources.tables import read_table, table_path
 
 CHART_VIEWS = ("zscore", "correlation", "change")
 VIEW_SERIES = {
@@ -70,3 +75,46 @@ def dashboard_views(spark: SparkSession, data_dir: str) -> DataFrame:
     j = series.join(F.broadcast(ranges), "view_name").where(in_range)
     return j.select("dashboard_id", "view_name", "period", period_label("period").alias("label"),
                     "series", "value")
+
+
+# --------------------------------------------------------------------------- whole pages
+
+# Each metric card: its series, and the texts of the headline figures it shows.
+CARDS = {
+    "indicator": ("indicator_text", "delta_text"),
+    "close": ("close_text", "return_text"),
+    "rolling_corr": ("corr_text", None),
+    "indicator_pct_change": ("pct_change_text", "pct_delta_text"),
+}
+
+
+def dashboard_pages(table: DataFrame, recent: int = 20) -> DataFrame:
+    """Metric cards, chart series and recent rows of every pairing, from a finished feature table."""
+    def row(panel, series, text=None, delta=None):
+        return F.struct(F.lit(panel).alias("panel"), F.lit(series).alias("series"), F.col(series).alias("value"),
+                        (F.col(text) if text else F.lit(None).cast("string")).alias("text"),
+                        (F.col(delta) if delta else F.lit(None).cast("string")).alias("delta_text"))
+
+    panels = [
+        (headline_figures(table), [row("metric", s, *texts) for s, texts in CARDS.items()]),
+        (table, [row(view, s) for view, series in VIEW_SERIES.items() for s in series]),
+        (ser.tail_n(table, recent), [row("recent", s) for s in FEATURE_VALUES]),
+    ]
+    pages = None
+    for rows, structs in panels:
+        part = rows.select("pair_id", "period", F.inline(F.array(*structs)))
+        pages = part if pages is None else pages.unionByName(part)
+    return pages.select("pair_id", "panel", "period", "series", "value", "text", "delta_text")
+
+
+def serve_dashboard_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every pairing's page from the published feature table of these inputs.
+
+    The table is built and published once; while the input files stay as they
+    are, later calls only read it.
+    """
+    state = store.state_folder(spark, input_state_path(spark, "dashboard_pages", data_dir),
+                               [table_path(data_dir, t) for t in ("pairings", "indicator_readings", "daily_bars")],
+                               may_grow=False)
+    path = store.latest_path(spark, state) or store.write_snapshot(features(spark, data_dir), state)
+    return dashboard_pages(spark.read.parquet(path))

@@ -8,7 +8,6 @@ to a fresh version folder that is committed only when complete.
 from __future__ import annotations
 
 import datetime as _dt
-import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,8 +20,6 @@ from comove.sources import csv as csvio
 from comove.sources import store
 from comove.sources.tables import table_path
 
-log = logging.getLogger(__name__)
-
 DEFAULT_AS_OF = _dt.datetime(2026, 6, 1, 0, 0, 0)
 HEADLINE_PAIR = {"series_id": "CNFX_MAIN", "exchange_code": "XIDX", "symbol": "^QX500",
                   "cutoff": feat.DEFAULT_CUTOFF}
@@ -34,39 +31,53 @@ def features(spark: SparkSession, data_dir: str, as_of=None, pairings: DataFrame
     return feat.feature_table(pairs, inputs.readings(spark, data_dir, as_of), inputs.bars(spark, data_dir, as_of))
 
 
-def report(table: DataFrame, name: str, last_n: int = 5) -> dict:
-    """Row count, column names, NULL counts per column and the last rows.
+def keep_report(table: DataFrame, base: str, last_n: int = 5) -> DataFrame:
+    """Store a report on a written table below ``base/report`` and return it.
 
-    Two small jobs over an already written table: one aggregate for the
-    counts and one ordered ``take`` for the last rows.
+    One row per column: its position, name, the number of rows and of missing
+    values.  The last rows are kept beside it, below ``base/last_rows``.
     """
-    value_cols = [c for c in table.columns]
-    counts = table.agg(F.count(F.lit(1)).alias("_rows"),
-                       *[F.count_if(F.col(c).isNull()).alias(c) for c in value_cols]).first()
-    order = [F.desc("period")] + ([F.desc("pair_id")] if "pair_id" in table.columns else [])
-    last = [r.asDict() for r in reversed(table.orderBy(*order).take(last_n))]
-    summary = {"table": name, "rows": counts["_rows"], "columns": value_cols,
-               "nulls": {c: counts[c] for c in value_cols}, "last_rows": last}
-    log.info("%s: %d rows, columns %s", name, summary["rows"], value_cols)
-    log.info("%s null counts: %s", name, summary["nulls"])
-    for row in last:
-        log.info("%s last: %s", name, row)
-    return summary
-
-
-def publish(df: DataFrame, spark: SparkSession, name: str, with_report: bool = True) -> DataFrame:
-    """Write ``df`` as the new committed snapshot of ``name`` and read it back.
+    counts = table.agg(F.count("*").alias("_rows"), *[F.count_if(F.col(c).isNull()).alias(c) for c in table.columns])
+    lines = [F.struct(F.lit(i).alias("position"), F.lit(c).alias("column_name"), F.col("_rows").alias("n_rows"),
+                      F.col(c).alias("n_null")) for i, c in enumerate(table.columns, 1)]
+    keys = [c for c in ("pair_id", "period") if c in table.columns]
+    last = table.orderBy(*map(F.desc, keys)).limit(last_n)
+    store.write_snapshot(last, f"{base}/last_rows")
+    path = store.write_snapshot(counts.select(F.inline(F.array(*lines))), f"{base}/report")
+    return table.sparkSession.read.parquet(path)
+
+
+def latest_report(spark: SparkSession, name: str) -> tuple[DataFrame, DataFrame] | None:
+    """The report and the last rows of the newest publication of ``name``, or None."""
+    base = work_path(spark, "published", name)
+    paths = [store.latest_path(spark, f"{base}/{part}") for part in ("report", "last_rows")]
+    return None if None in paths else tuple(spark.read.parquet(p) for p in paths)
+
+
+def publish(df: DataFrame, spark: SparkSession, name: str) -> DataFrame:
+    """Write ``df`` as the new committed snapshot of ``name``, keep a report on it, and read it back.
 
     Reading the written files cuts the lineage: the report and every later
     use read the snapshot instead of recomputing the plan.
     """
-    path = store.write_snapshot(df, work_path(spark, "published", name), label=name)
-    written = spark.read.parquet(path)
-    if with_report:
-        report(written, name)
+    base = work_path(spark, "published", name)
+    written = spark.read.parquet(store.write_snapshot(df, base, label=name))
+    keep_report(written, base)
     return written
 
 
+def published(spark: SparkSession, name: str = "feature_table") -> DataFrame | None:
+    """The newest published table of this name, without building anything, or None."""
+    path = store.latest_path(spark, work_path(spark, "published", name))
+    return None if path is None else spark.read.parquet(path)
+
+
+def published_csv(spark: SparkSession, name: str = "feature_csv") -> DataFrame | None:
+    """The newest published CSV of this name, without building anything, or None."""
+    path = store.latest_path(spark, work_path(spark, "published", name))
+    return None if path is None else csvio.read_feature_csv(spark, path)
+
+
 def build_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flagship job: the feature table of every pairing, published as a snapshot.
 
@@ -152,11 +163,12 @@ def publish_csv(spark: SparkSession, table: DataFrame, name: str) -> str:
     """Publish ``table`` as the new CSV version of ``name``; return its folder.
 
     Each publication is a new folder committed in the log, replacing the
-    previous one as the current version without deleting it.
+    previous one as the current version without deleting it.  Lines are
+    ordered by pairing and period, so equal tables give equal files.
     """
     base = work_path(spark, "published", name)
     version = store.new_version()
-    path = csvio.write_feature_csv(table, f"{base}/v={version}")
+    path = csvio.write_feature_csv(table.orderBy("pair_id", "period"), f"{base}/v={version}")
     store.commit(spark, base, path, label=name, version=version)
     return path
 
@@ -178,6 +190,12 @@ def load_published_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return csvio.read_feature_csv(spark, path)
 
 
+def publish_with_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The scheduled refresh: publish the feature CSV and return the report kept on it."""
+    path = publish_csv(spark, features(spark, data_dir), "feature_csv")
+    return keep_report(_read_csv_as_text_period(spark, path), work_path(spark, "published", "feature_csv"))
+
+
 # --------------------------------------------------------------------------- resumable build
 
 def _materialized(spark: SparkSession, base: str, name: str, build) -> DataFrame:

@@ -207,7 +207,12 @@ def format_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kpi_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Headline figures of each pairing's latest month, as numbers and text."""
-    latest = ser.latest_delta(features(spark, data_dir),
+    return headline_figures(features(spark, data_dir))
+
+
+def headline_figures(table: DataFrame) -> DataFrame:
+    """Headline figures from a finished feature table."""
+    latest = ser.latest_delta(table,
                               {"indicator": "indicator_delta", "indicator_pct_change": "pct_change_delta"})
     t = _texts()
     return latest.select(
@@ -317,6 +322,25 @@ def rolling_beta(spark: SparkSession, data_dir: str, window: int = 12, min_pairs
         "pair_id", "period", n.alias("n_pairs"), F.when(n >= min_pairs, beta).alias("beta"))
 
 
+DEFAULT_SHARE_WINDOWS = ((12, 6), (24, 12), (36, 18))
+
+
+def explained_shares(table: DataFrame, windows: Sequence[tuple[int, int]] = DEFAULT_SHARE_WINDOWS) -> DataFrame:
+    """Per feature row and (rows, minimum pairs): how much of the returns' variance the indicator explains."""
+    structs = []
+    for window, least in windows:
+        n = stats.pair_count("indicator_pct_change", "return_pct").over(_by_pair().rowsBetween(-(window - 1), 0))
+        r = feat.rolling_corr("indicator_pct_change", "return_pct", window, least)
+        structs.append(F.struct(F.lit(window).alias("window"), n.alias("n_pairs"),
+                                F.when(r.isNotNull(), F.least(r * r, F.lit(1.0))).alias("explained_share")))
+    return table.select("pair_id", "period", F.array(*structs).alias("_w")).select("pair_id", "period", F.inline("_w"))
+
+
+def pair_return_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of the variance of market returns that the indicator's change explains, over rolling windows."""
+    return explained_shares(features(spark, data_dir))
+
+
 # --------------------------------------------------------------------------- coverage and validation
 
 def pair_coverage_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
