@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from comove.functions.exprs import fixed_text, grouped_text, pct_change, period_label
+from comove.operators import curate
 from comove.operators import features as feat
 from comove.operators import series as ser
 from comove.operators import stats
@@ -341,6 +342,50 @@ def pair_return_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return explained_shares(features(spark, data_dir))
 
 
+# --------------------------------------------------------------------------- publication events
+
+EVENT_DAYS = range(-5, 6)
+
+
+def publication_events(releases: DataFrame) -> DataFrame:
+    """(series_id, period, release_date, direction): how each month's first published value compares
+    with that of the month before; months where either is missing have no row."""
+    first = releases.groupBy("series_id", "period").agg(F.min(F.struct("released_at", "obs_date", "value")).alias("_f"))
+    w = Window.partitionBy("series_id").orderBy("period")
+    before = F.when(F.lag("period").over(w) == F.add_months("period", -1), F.lag("_f.value").over(w))
+    change = F.col("_f.value") - before
+    return first.select("series_id", "period", F.col("_f.released_at").cast("date").alias("release_date"),
+                        F.when(change > 0, "up").when(change < 0, "down").when(change == 0, "same").alias("direction")
+                        ).where("direction is not null")
+
+
+def release_event_study(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean returns on the trading days around the publication of the paired indicator, by its direction.
+
+    Every bar carries the returns of the days around it, so an event needs
+    only the bar of its day 0: the first trading day within a week of the release.
+    """
+    events = publication_events(curate.reading_releases(inputs.raw(spark, data_dir, "indicator_readings")))
+    pairings = feat.pairing_cutoffs(inputs.pairings(spark, data_dir)).select(
+        "pair_id", "series_id", "exchange_code", F.col("_symbol_key").alias("symbol"), "cutoff")
+    w = Window.partitionBy("exchange_code", "symbol").orderBy("trade_date")
+    around = F.array(*[F.lag("_return", -day).over(w) for day in EVENT_DAYS])
+    days = (inputs.bars(spark, data_dir).where("close is not null")
+            .join(pairings.select("exchange_code", "symbol").distinct(), ["exchange_code", "symbol"], "left_semi")
+            .withColumn("_return", pct_change("close", F.lag("close").over(w)))
+            .select("exchange_code", "symbol", "trade_date", around.alias("_around")))
+    nearby = F.explode(F.sequence("release_date", F.date_add("release_date", 6))).alias("trade_date")
+    at_day_0 = (pairings.join(events, "series_id").where("period >= cutoff")
+                .select("pair_id", "exchange_code", "symbol", "period", "direction", nearby)
+                .join(days, ["exchange_code", "symbol", "trade_date"])
+                .groupBy("pair_id", "period", "direction").agg(F.min_by("_around", "trade_date").alias("_around")))
+    returns = at_day_0.select("pair_id", "direction", F.posexplode("_around").alias("_at", "_return"))
+    return (returns.where("_return is not null").groupBy("pair_id", "direction", "_at")
+            .agg(F.count("*").alias("n_events"), F.avg("_return").alias("mean_return_pct"))
+            .select("pair_id", "direction", (F.col("_at") + EVENT_DAYS[0]).cast("int").alias("day"),
+                    "n_events", "mean_return_pct"))
+
+
 # --------------------------------------------------------------------------- coverage and validation
 
 def pair_coverage_overlap(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -90,6 +90,25 @@ def test_a_repeating_year_is_adjusted_to_its_mean(spark):
     assert {(r.trend, r.adjusted) for r in found if r.series_id == "T"} == {(None, None)}
 
 
+def test_returns_around_publications_by_hand(spark, tmp_path):
+    late = dt.datetime(2030, 1, 1)
+    # The value of month 2 is published on Saturday 8 April 2000, then revised; the market opens again on Monday.
+    readings = [("S", month(0), 5.0, dt.datetime(2000, 2, 1, 9), "final", None),
+                ("S", month(1), 5.0, dt.datetime(2000, 3, 1, 9), "final", None),
+                ("S", month(2), 7.0, dt.datetime(2000, 4, 8, 9), "final", None),
+                ("S", month(2), 1.0, dt.datetime(2000, 5, 8, 9), "revised", None),
+                ("S", month(4), 9.0, dt.datetime(2000, 4, 10, 9), "final", None)]
+    closes = {dt.date(2000, 4, 6): 100.0, dt.date(2000, 4, 7): 110.0, dt.date(2000, 4, 9): None,
+              dt.date(2000, 4, 10): 55.0, dt.date(2000, 4, 12): 66.0}
+    tables = {"indicator_readings": readings, "pairings": [(1, "S", "XTST", " a", None, late)],
+              "daily_bars": [("A", "XTST", d, c, c, c, c, 1, "v", late) for d, c in closes.items()]}
+    for name, rows in tables.items():
+        spark.createDataFrame(rows, SCHEMAS[name]).write.parquet(f"{tmp_path}/{name}.parquet")
+    found = {(r.direction, r.day): (r.n_events, round(r.mean_return_pct, 9))
+             for r in pairs.release_event_study(spark, str(tmp_path)).collect()}
+    assert found == {("up", -1): (1, 10.0), ("up", 0): (1, -50.0), ("up", 1): (1, 20.0)}
+
+
 def test_moments_do_not_depend_on_the_machines_time_zone(spark, monkeypatch):
     import time
 
