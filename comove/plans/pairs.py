@@ -386,6 +386,35 @@ def release_event_study(spark: SparkSession, data_dir: str) -> DataFrame:
                     "n_events", "mean_return_pct"))
 
 
+# --------------------------------------------------------------------------- slumps
+
+def slumps(table: DataFrame, depth: float = 0.2) -> DataFrame:
+    """Every fall of the close by at least ``depth`` from a peak, up to its recovery, with the indicator's low.
+
+    A row at or above all earlier closes starts a new stretch, so a stretch is
+    a peak and the slump after it, and the next one starts with the recovery.
+    """
+    w = Window.partitionBy("pair_id").orderBy("period")
+    so_far = w.rowsBetween(Window.unboundedPreceding, 0)
+    rows = (table.where("close > 0").withColumn("_record", F.col("close") == F.max("close").over(so_far))
+            .withColumn("_stretch", F.count_if("_record").over(so_far)))
+    low = F.min(F.struct("close", "period", "indicator"))
+    stretches = rows.groupBy("pair_id", "_stretch").agg(
+        F.min(F.struct("period", "close", "indicator")).alias("_peak"), low.alias("_trough"),
+        F.min(F.when(F.col("indicator").isNotNull(), F.struct("indicator", "period"))).alias("_low"))
+    following = Window.partitionBy("pair_id").orderBy("_stretch")
+    share = F.col("_trough.close") / F.col("_peak.close")
+    return stretches.withColumn("recovery_period", F.lead("_peak.period").over(following)).where(share <= 1 - depth).select(
+        "pair_id", F.col("_peak.period").alias("peak_period"), F.col("_trough.period").alias("trough_period"),
+        "recovery_period", ((share - 1) * 100).alias("depth_pct"), F.col("_low.period").alias("indicator_low_period"),
+        (F.col("_trough.indicator") - F.col("_peak.indicator")).alias("indicator_change"))
+
+
+def market_slumps_with_indicator(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Market slumps of at least 20% per pairing, and when the indicator bottomed."""
+    return slumps(features(spark, data_dir))
+
+
 # --------------------------------------------------------------------------- coverage and validation
 
 def pair_coverage_overlap(spark: SparkSession, data_dir: str) -> DataFrame:

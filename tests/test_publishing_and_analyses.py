@@ -109,6 +109,17 @@ def test_returns_around_publications_by_hand(spark, tmp_path):
     assert found == {("up", -1): (1, 10.0), ("up", 0): (1, -50.0), ("up", 1): (1, 20.0)}
 
 
+def test_slumps_by_hand(spark):
+    closes = [100.0, 100.0, 90.0, 70.0, None, 70.0, 100.0, 120.0, 110.0, 130.0, 60.0]
+    levels = [9.0, 8.0, 5.0, 6.0, 1.0, 5.0, 7.0, 7.0, 7.0, None, 3.0]
+    table = spark.createDataFrame([(1, month(i), c, x) for i, (c, x) in enumerate(zip(closes, levels))],
+                                  "pair_id long, period date, close double, indicator double")
+    found = sorted(tuple(r)[1:] for r in pairs.slumps(table).collect())
+    assert [f[:3] + f[4:] for f in found] == [(month(1), month(3), month(6), month(2), -2.0),
+                                             (month(9), month(10), None, month(10), None)]
+    assert [round(f[3], 9) for f in found] == [-30.0, round(-700 / 13, 9)]
+
+
 def test_moments_do_not_depend_on_the_machines_time_zone(spark, monkeypatch):
     import time
 
