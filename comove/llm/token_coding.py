@@ -28,7 +28,7 @@ from collections.abc import Iterable
 import numpy as np
 
 MAGIC = b"IDS1"
-BLOCK_IDS = 1024
+BLOCK_IDS = 512
 # Blocks coded side by side; their tables should stay in the processor's cache.
 _LANES = 2048
 

@@ -23,9 +23,9 @@ from comove.llm.token_coding import decode, encode
 from comove.session import new_run_path
 
 END_ID = 2
-# A batch closes once its texts have this many characters.
-BATCH_CHARS = 6_000_000
-_KNOWN_WORDS = 500_000
+# A batch closes once its texts have this many characters, which bounds a task's memory.
+BATCH_CHARS = 3_000_000
+_KNOWN_WORDS = 200_000
 
 
 def default_tokenizer() -> str:
@@ -45,7 +45,7 @@ class Encoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
-        self.known: dict[str, list[int]] = {}
+        self.known: dict[str, bytes] = {}
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """All ids, each text's followed by END_ID, and the number of ids per text."""
@@ -58,10 +58,10 @@ class Encoder:
             self.known.clear()
         new = [w for w in distinct if w not in self.known]
         for word, found in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False)):
-            self.known[word] = found.ids
-        listed = [self.known[w] for w in distinct] + [[END_ID]]
-        sizes = np.array([len(i) for i in listed])
-        ids = np.fromiter(chain.from_iterable(listed), np.int32, sizes.sum())
+            self.known[word] = np.array(found.ids, np.int32).tobytes()
+        listed = [*(self.known[w] for w in distinct), np.int32(END_ID).tobytes()]
+        sizes = np.array([len(i) for i in listed]) // 4
+        ids = np.frombuffer(b"".join(listed), np.int32)
         # The sentinel -1 picks the last entry, the end of a text.
         taken = sizes[place]
         first = (np.cumsum(sizes) - sizes)[place]
