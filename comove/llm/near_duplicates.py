@@ -1,10 +1,12 @@
 """Near-duplicate documents by ProbMinHash.
 
-A document is a weighted set of five-word shingles.  Every shingle starts a
-Poisson process whose rate is its weight; each arrival picks a register, and a
+A document is a set of five-word shingles.  Every shingle starts a Poisson
+process whose rate is its weight; each arrival picks a register, and a
 register keeps the shingle that reached it first.  Two documents agree in a
-register with the probability Jaccard similarity of their weights.  Arrivals
-later than every register's first cannot matter, so processes stop early.
+register with the probability Jaccard similarity of their weights.  All
+shingles weigh the same, however often a text repeats them, which makes that
+the Jaccard similarity of the sets.  Arrivals later than every register's
+first cannot matter, so processes stop early.
 
 Registers are grouped into bands; documents that agree in a whole band are
 candidates, and candidates are verified on their shingles.
@@ -65,7 +67,7 @@ def _mixed(x: np.ndarray) -> np.ndarray:
 def weighted_shingles(texts: list[list[str]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(text index, shingle hash, weight) of the distinct shingles of each list of words.
 
-    The weight grows with the logarithm of how often the text repeats the shingle.
+    Every weight is 1, so that candidates follow the similarity that verifies them.
     """
     lengths = np.array([len(w) for w in texts])
     total = int(lengths.sum())
@@ -84,9 +86,8 @@ def weighted_shingles(texts: list[list[str]]) -> tuple[np.ndarray, np.ndarray, n
     first = np.repeat(np.cumsum(lengths) - lengths, lengths) == np.arange(total)
     whole = (left >= SHINGLE_WORDS) | (first & (np.repeat(lengths, lengths) < SHINGLE_WORDS))
     owner, rolled = owner[whole], rolled[whole]
-    _, index, times = np.unique(_mixed(rolled ^ _mixed(owner.astype(np.uint64) + np.uint64(1))),
-                                return_index=True, return_counts=True)
-    return owner[index], rolled[index], 1 + np.log(times)
+    _, index = np.unique(_mixed(rolled ^ _mixed(owner.astype(np.uint64) + np.uint64(1))), return_index=True)
+    return owner[index], rolled[index], np.ones(len(index))
 
 
 def registers(owner: np.ndarray, elements: np.ndarray, weights: np.ndarray, texts: int) -> np.ndarray:

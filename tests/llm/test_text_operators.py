@@ -176,6 +176,10 @@ def test_near_duplicates_equal_brute_force(spark):
             for at in draw.sample(range(size), draw.choice((0, 1, size // 40, size // 15))):
                 edited[at] = f"w{draw.randint(0, 5000)}"
             texts.append(" ".join(edited))
+    for _ in range(12):
+        # One text of each pair repeats a passage that the other holds once or not at all.
+        base = [f"w{draw.randint(0, 5000)}" for _ in range(120)]
+        texts += [" ".join(base), " ".join(base + base[-24:] * 50), " ".join(base + [f"w{draw.randint(0, 5000)}" for _ in range(12)] * 50)]
     texts += [None, "", "?", "?", "A b", "a  B!"]
     known = [near_duplicates.shingles(t) for t in texts]
     parent = list(range(len(texts)))
