@@ -15,7 +15,6 @@ from bisect import bisect_left
 from collections.abc import Iterator
 
 import pandas as pd
-import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,7 +40,7 @@ _TERM = "[^\\x00-/:-@\\[-`{-\\x7f\\u00a0]{3,}"
 _TERMS = re.compile(_TERM)
 
 _SPANS = "array<struct<start int, kind int, end int>>"
-_CONTEXTS = "array<struct<entity string, context long, term string, start int, end int>>"
+_CONTEXTS = "array<struct<entity string, term string, start int, end int>>"
 
 
 def _emails(text: str) -> Iterator[tuple[int, int]]:
@@ -87,11 +86,10 @@ def _near(text: str, start: int, end: int) -> list[re.Match]:
     return left[-CONTEXT_WORDS:] + right[:CONTEXT_WORDS]
 
 
-def contexts(text: str, spans: list[tuple[int, int, int]]) -> list[tuple[str, int, str, int, int]]:
-    """(entity, context, term, start, end) for the terms around every identifier.
+def contexts(text: str, spans: list[tuple[int, int, int]]) -> list[tuple[str, str, int, int]]:
+    """(entity, term, start, end) for the terms around every identifier.
 
-    Entities are equal when their letters and digits are.  ``context`` numbers
-    the words of the whole surrounding, equal only for copies of a passage.
+    Entities are equal when their letters and digits are.
     """
     found = []
     for start, kind, end in spans:
@@ -99,8 +97,7 @@ def contexts(text: str, spans: list[tuple[int, int, int]]) -> list[tuple[str, in
         entity = f"{KINDS[kind]} {value.lower() if kind < 2 else _NOT_DIGITS.sub('', value)}"
         near = [m for m in _near(text, start, end)
                 if not any(m.start() < e and s < m.end() for s, _, e in _around(spans, m))]
-        context = xxhash.xxh64_intdigest(" ".join(m[0] for m in near)) >> 1
-        found += [(entity, context, m[0], m.start(), m.end()) for m in near]
+        found += [(entity, m[0], m.start(), m.end()) for m in near]
     return found
 
 
@@ -116,35 +113,38 @@ def _found(text: Column | str) -> Column:
         for value in texts:
             spans = identifiers(value)
             rows.append(([dict(zip(("start", "kind", "end"), s)) for s in spans],
-                         [dict(zip(("entity", "context", "term", "start", "end"), c))
+                         [dict(zip(("entity", "term", "start", "end"), c))
                           for c in contexts(value, spans)]))
         return pd.DataFrame(rows, columns=["spans", "contexts"])
 
     return find(text)
 
 
-def revealing_terms(near: DataFrame, texts: DataFrame) -> DataFrame:
+def revealing_terms(near: DataFrame, texts: DataFrame, ids: DataFrame) -> DataFrame:
     """Pairs (entity, term) above GENERALISE_AT, with their ``disclosure``.
 
-    ``near`` has one row per text, entity and term; ``texts`` has the column
-    ``text`` of the whole corpus, in which terms are counted.  A pair needs two
-    different surroundings: copies of one passage are no evidence.
+    ``near`` has one row per distinct text, entity and term; ``texts`` has the
+    column ``text`` of the whole corpus, in which terms are counted, and
+    ``ids`` the ``text_id`` of each of its rows.  Copies of a text count once.
     """
-    pairs = stored(
-        near.groupBy("entity", "term")
-        .agg(F.count("*").alias("together"), F.min("context").alias("a"), F.max("context").alias("b"))
-        .where(F.col("a") != F.col("b")).drop("a", "b"), "term_pairs")
-    words = F.array_distinct(F.regexp_extract_all("text", F.lit(f"({_TERM})"), 1))
-    terms = (texts.select(F.explode(words).alias("term")).join(pairs.select("term").distinct(), "term", "left_semi")
-             .groupBy("term").agg(F.count("*").alias("term_texts")))
-    entities = near.select("entity", "row").distinct().groupBy("entity").agg(F.count("*").alias("entity_texts"))
-    information = F.log2(F.lit(float(texts.count() + 1)) / F.col("entity_texts"))
+    pairs = stored(near.groupBy("entity", "term").agg(F.count("*").alias("together")), "term_pairs")
+    entities = near.select("entity", "text_id").distinct().groupBy("entity").agg(F.count("*").alias("entity_texts"))
+    information = F.log2(F.lit(float(ids.distinct().count() + 1)) / F.col("entity_texts"))
     given_term = F.log2(F.least(F.col("together") / F.col("term_texts"), F.lit(1.0)))
-    return (pairs.join(terms, "term").join(entities, "entity")
+    return (pairs.join(_term_texts(pairs.select("term").distinct(), texts, ids), "term").join(entities, "entity")
             .select("entity", "term", (1 + given_term / information).alias("disclosure"))
             .where(F.col("disclosure") >= GENERALISE_AT))
 
 
+def _term_texts(terms: DataFrame, texts: DataFrame, ids: DataFrame) -> DataFrame:
+    """How many distinct texts hold each term: every copy adds its share of one."""
+    copies = stored(ids.groupBy("text_id").agg(F.count("*").alias("copies")).where("copies > 1"), "copied_texts")
+    words = F.array_distinct(F.regexp_extract_all("text", F.lit(f"({_TERM})"), 1))
+    return (texts.withColumn("text_id", F.xxhash64("text")).join(copies, "text_id", "left")
+            .select(F.explode(words).alias("term"), (1.0 / F.coalesce("copies", F.lit(1))).alias("share"))
+            .join(terms, "term", "left_semi").groupBy("term").agg(F.round(F.sum("share")).alias("term_texts")))
+
+
 def find_personal_data(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Return ``key`` and ``spans`` (start, kind, end; kind indexes KINDS) for every row.
 
@@ -153,14 +153,14 @@ def find_personal_data(docs: DataFrame, key: str = "doc_id", text: str = "text")
     text each get the same spans.
     """
     texts = docs.select(F.col(key).alias("key"), F.coalesce(F.col(text), F.lit("")).alias("text"))
-    found = stored(texts.select("key", F.xxhash64("key", "text").alias("row"), _found("text").alias("found"))
-                   .select("key", "row", "found.*"), "identifiers")
-    context = found.select("row", F.explode("contexts").alias("c")).select("row", "c.*").distinct()
-    revealing = revealing_terms(context.groupBy("row", "entity", "term").agg(F.min("context").alias("context")), texts)
+    found = stored(texts.select("key", F.xxhash64("text").alias("text_id"), _found("text").alias("found"))
+                   .select("key", "text_id", "found.*"), "identifiers")
+    context = found.select("text_id", F.explode("contexts").alias("c")).select("text_id", "c.*").distinct()
+    revealing = revealing_terms(context.select("text_id", "entity", "term").distinct(), texts, found.select("text_id"))
     kind = F.when(F.max("disclosure") >= REMOVE_AT, KINDS.index("removed")).otherwise(KINDS.index("generalised"))
-    added = (context.join(revealing, ["entity", "term"]).groupBy("row", "start", "end").agg(kind.alias("kind"))
-             .groupBy("row").agg(F.collect_list(F.struct("start", "kind", "end")).alias("added")))
-    return found.join(added, "row", "left").select(
+    added = (context.join(revealing, ["entity", "term"]).groupBy("text_id", "start", "end").agg(kind.alias("kind"))
+             .groupBy("text_id").agg(F.collect_list(F.struct("start", "kind", "end")).alias("added")))
+    return found.join(added, "text_id", "left").select(
         F.col("key").alias(key),
         F.array_sort(F.concat("spans", F.coalesce("added", F.array().cast(_SPANS)))).alias("spans"))
 

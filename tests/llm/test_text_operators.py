@@ -90,6 +90,17 @@ def test_terms_that_reveal_an_address_are_marked(spark):
     assert clean[5] == texts[5]
 
 
+def test_an_address_of_one_text_is_protected_and_copies_add_no_evidence(spark):
+    # Made-up people and addresses.
+    texts = ["someone wrote to Zorblatt at z@example.com today"] * 3
+    texts += [f"someone wrote to nobody today and again at noon {i}" for i in range(30)]
+    docs = docs_of(spark, texts)
+    clean = {r.doc_id: r.text for r in docs.join(privacy.find_personal_data(docs), "doc_id")
+             .select("doc_id", privacy.sanitised("text", "spans").alias("text")).collect()}
+    assert [clean[i] for i in range(3)] == ["someone wrote to <removed> at <email> today"] * 3
+    assert clean[5] == texts[5]
+
+
 def test_personal_data_of_odd_rows(odd_docs):
     assert {r.doc_id: r.spans for r in privacy.find_personal_data(odd_docs).collect()} == {i: [] for i in range(8)}
 
