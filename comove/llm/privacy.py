@@ -1,6 +1,6 @@
-"""Personal data: find identifiers, and the terms around them that give them away.
+"""Personal data: find identifiers, and the terms in their documents that give them away.
 
-Masking an e-mail address is little help when the words beside it appear
+Masking an e-mail address is little help when other words of its text appear
 nowhere else: whoever knows the words can look the address up.  The corpus
 tells how strongly a term reveals an entity.  Their pointwise mutual
 information, as a share of the entity's own information, is 1 when the term
@@ -24,9 +24,6 @@ from comove.llm.corpus import read, stored
 KINDS = ("email", "ip", "card", "phone", "removed", "generalised")
 IDENTIFIERS = KINDS[:4]
 
-# Terms this near an entity, in words on either side, are weighed.
-CONTEXT_WORDS = 8
-_CONTEXT_CHARS = 200
 GENERALISE_AT, REMOVE_AT = 0.85, 0.95
 
 _LOCAL_PART = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
@@ -40,7 +37,6 @@ _TERM = "[^\\x00-/:-@\\[-`{-\\x7f\\u00a0]{3,}"
 _TERMS = re.compile(_TERM)
 
 _SPANS = "array<struct<start int, kind int, end int>>"
-_CONTEXTS = "array<struct<entity string, term string, start int, end int>>"
 
 
 def _emails(text: str) -> Iterator[tuple[int, int]]:
@@ -77,28 +73,17 @@ def identifiers(text: str) -> list[tuple[int, int, int]]:
     return sorted(spans)
 
 
-def _near(text: str, start: int, end: int) -> list[re.Match]:
-    """The terms beside a span; one that the window cuts is left out."""
-    low = max(0, start - _CONTEXT_CHARS)
-    left = [m for m in _TERMS.finditer(text, low, start) if m.start() > low or low == 0]
-    high = min(len(text), end + _CONTEXT_CHARS)
-    right = [m for m in _TERMS.finditer(text, end, high) if m.end() < high or high == len(text)]
-    return left[-CONTEXT_WORDS:] + right[:CONTEXT_WORDS]
+def entity(text: str, span: tuple[int, int, int]) -> str:
+    """The name of an identifier, equal for those with the same letters and digits."""
+    start, kind, end = span
+    value = text[start:end]
+    return f"{KINDS[kind]} {value.lower() if kind < 2 else _NOT_DIGITS.sub('', value)}"
 
 
-def contexts(text: str, spans: list[tuple[int, int, int]]) -> list[tuple[str, str, int, int]]:
-    """(entity, term, start, end) for the terms around every identifier.
-
-    Entities are equal when their letters and digits are.
-    """
-    found = []
-    for start, kind, end in spans:
-        value = text[start:end]
-        entity = f"{KINDS[kind]} {value.lower() if kind < 2 else _NOT_DIGITS.sub('', value)}"
-        near = [m for m in _near(text, start, end)
-                if not any(m.start() < e and s < m.end() for s, _, e in _around(spans, m))]
-        found += [(entity, m[0], m.start(), m.end()) for m in near]
-    return found
+def free_terms(text: str, spans: list[tuple[int, int, int]]) -> Iterator[re.Match]:
+    """Every occurrence of a term that no identifier overlaps."""
+    return (m for m in _TERMS.finditer(text)
+            if not any(m.start() < e and s < m.end() for s, _, e in _around(spans, m)))
 
 
 def _around(spans: list[tuple[int, int, int]], match: re.Match) -> list[tuple[int, int, int]]:
@@ -107,33 +92,59 @@ def _around(spans: list[tuple[int, int, int]], match: re.Match) -> list[tuple[in
 
 
 def _found(text: Column | str) -> Column:
-    @F.pandas_udf(f"spans {_SPANS}, contexts {_CONTEXTS}")
+    """The identifiers of each text and, if it has any, its distinct entities and terms."""
+
+    @F.pandas_udf(f"spans {_SPANS}, entities array<string>, terms array<string>")
     def find(texts: pd.Series) -> pd.DataFrame:
         rows = []
         for value in texts:
             spans = identifiers(value)
             rows.append(([dict(zip(("start", "kind", "end"), s)) for s in spans],
-                         [dict(zip(("entity", "term", "start", "end"), c))
-                          for c in contexts(value, spans)]))
-        return pd.DataFrame(rows, columns=["spans", "contexts"])
+                         sorted({entity(value, s) for s in spans}),
+                         sorted({m[0] for m in free_terms(value, spans)}) if spans else []))
+        return pd.DataFrame(rows, columns=["spans", "entities", "terms"])
 
     return find(text)
 
 
-def revealing_terms(near: DataFrame, texts: DataFrame, ids: DataFrame) -> DataFrame:
-    """Pairs (entity, term) above GENERALISE_AT, with their ``disclosure``.
+def _marked(text: Column | str, spans: Column | str, removed: Column | str, generalised: Column | str) -> Column:
+    """Spans of every occurrence of the terms to remove or generalise."""
+
+    @F.pandas_udf(_SPANS)
+    def mark(texts: pd.Series, found: pd.Series, *terms: pd.Series) -> pd.Series:
+        rows = []
+        for value, known, *listed in zip(texts, found, *terms):
+            kinds = {t: KINDS.index(k) for k, part in zip(("removed", "generalised"), listed) for t in _as_list(part)}
+            free = free_terms(value, [(s["start"], s["kind"], s["end"]) for s in known]) if kinds else ()
+            rows.append([{"start": m.start(), "kind": kinds[m[0]], "end": m.end()} for m in free if m[0] in kinds])
+        return pd.Series(rows, dtype=object)
+
+    return mark(text, spans, removed, generalised)
+
+
+def revealing_terms(found: DataFrame, texts: DataFrame) -> DataFrame:
+    """(text_id, term, disclosure) for the terms above GENERALISE_AT of every distinct text with entities.
 
-    ``near`` has one row per distinct text, entity and term; ``texts`` has the
-    column ``text`` of the whole corpus, in which terms are counted, and
-    ``ids`` the ``text_id`` of each of its rows.  Copies of a text count once.
+    ``found`` has ``text_id``, ``entities`` and ``terms`` of every row of
+    ``texts``, in which terms are counted.  Copies of a text count once.
+    Entities of exactly the same texts are revealed by the same terms, so they
+    are weighed as one, and a long list of addresses costs no more than one.
     """
-    pairs = stored(near.groupBy("entity", "term").agg(F.count("*").alias("together")), "term_pairs")
-    entities = near.select("entity", "text_id").distinct().groupBy("entity").agg(F.count("*").alias("entity_texts"))
-    information = F.log2(F.lit(float(ids.distinct().count() + 1)) / F.col("entity_texts"))
+    mentions = stored(found.select("text_id", F.explode("entities").alias("entity")).distinct(), "mentions")
+    same_texts = stored(mentions.groupBy("entity").agg(
+        F.count("*").alias("n"), F.bit_xor("text_id").alias("x"), F.bit_xor(F.xxhash64("text_id", F.lit(1))).alias("y"))
+        .select("entity", F.struct("n", "x", "y").alias("group")), "entities")
+    groups = mentions.join(same_texts, "entity").select("text_id", "group").distinct()
+    terms = found.select("text_id", F.explode("terms").alias("term")).distinct()
+    near = stored(groups.join(terms, "text_id"), "text_terms")
+    pairs = stored(near.groupBy("group", "term").agg(F.count("*").alias("together")), "term_pairs")
+    ids = found.select("text_id")
+    information = F.log2(F.lit(float(ids.distinct().count() + 1)) / F.col("group.n"))
     given_term = F.log2(F.least(F.col("together") / F.col("term_texts"), F.lit(1.0)))
-    return (pairs.join(_term_texts(pairs.select("term").distinct(), texts, ids), "term").join(entities, "entity")
-            .select("entity", "term", (1 + given_term / information).alias("disclosure"))
-            .where(F.col("disclosure") >= GENERALISE_AT))
+    revealing = stored(pairs.join(_term_texts(pairs.select("term").distinct(), texts, ids), "term")
+                       .select("group", "term", (1 + given_term / information).alias("disclosure"))
+                       .where(F.col("disclosure") >= GENERALISE_AT), "revealing_terms")
+    return near.join(revealing, ["group", "term"]).groupBy("text_id", "term").agg(F.max("disclosure").alias("disclosure"))
 
 
 def _term_texts(terms: DataFrame, texts: DataFrame, ids: DataFrame) -> DataFrame:
@@ -153,16 +164,16 @@ def find_personal_data(docs: DataFrame, key: str = "doc_id", text: str = "text")
     text each get the same spans.
     """
     texts = docs.select(F.col(key).alias("key"), F.coalesce(F.col(text), F.lit("")).alias("text"))
-    found = stored(texts.select("key", F.xxhash64("text").alias("text_id"), _found("text").alias("found"))
-                   .select("key", "text_id", "found.*"), "identifiers")
-    context = found.select("text_id", F.explode("contexts").alias("c")).select("text_id", "c.*").distinct()
-    revealing = revealing_terms(context.select("text_id", "entity", "term").distinct(), texts, found.select("text_id"))
-    kind = F.when(F.max("disclosure") >= REMOVE_AT, KINDS.index("removed")).otherwise(KINDS.index("generalised"))
-    added = (context.join(revealing, ["entity", "term"]).groupBy("text_id", "start", "end").agg(kind.alias("kind"))
-             .groupBy("text_id").agg(F.collect_list(F.struct("start", "kind", "end")).alias("added")))
-    return found.join(added, "text_id", "left").select(
-        F.col("key").alias(key),
-        F.array_sort(F.concat("spans", F.coalesce("added", F.array().cast(_SPANS)))).alias("spans"))
+    found = stored(texts.select("key", "text", F.xxhash64("text").alias("text_id"), _found("text").alias("found"))
+                   .select("key", "text_id", "found.*", F.when(F.size("found.spans") > 0, F.col("text")).alias("text")),
+                   "identifiers")
+    remove = F.col("disclosure") >= REMOVE_AT
+    revealing = revealing_terms(found, texts).groupBy("text_id").agg(
+        F.collect_list(F.when(remove, F.col("term"))).alias("removed"),
+        F.collect_list(F.when(~remove, F.col("term"))).alias("generalised"))
+    added = _marked("text", "spans", "removed", "generalised")
+    return found.join(revealing, "text_id", "left").select(
+        F.col("key").alias(key), F.array_sort(F.concat("spans", added)).alias("spans"))
 
 
 def sanitise(text: str | None, spans: list | None) -> str | None:

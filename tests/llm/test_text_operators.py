@@ -101,6 +101,16 @@ def test_an_address_of_one_text_is_protected_and_copies_add_no_evidence(spark):
     assert clean[5] == texts[5]
 
 
+def test_revealing_terms_are_marked_in_the_whole_document(spark):
+    # Made-up people and addresses.
+    filler = "someone wrote to nobody today and again at noon " * 20
+    texts = [f"Zorblatt {filler}z@example.com {filler}Zorblatt", *[f"{filler}{i}" for i in range(30)]]
+    docs = docs_of(spark, texts)
+    clean = {r.doc_id: r.text for r in docs.join(privacy.find_personal_data(docs), "doc_id")
+             .select("doc_id", privacy.sanitised("text", "spans").alias("text")).collect()}
+    assert clean == {**dict(enumerate(texts)), 0: f"<removed> {filler}<email> {filler}<removed>"}
+
+
 def test_personal_data_of_odd_rows(odd_docs):
     assert {r.doc_id: r.spans for r in privacy.find_personal_data(odd_docs).collect()} == {i: [] for i in range(8)}
 
