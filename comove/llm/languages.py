@@ -31,6 +31,9 @@ _NO_LETTERS = re.compile(r"[\W\d_]+")
 # Zstandard stores a block as it is unless compression gains a few bytes.  A
 # constant run that always gains them lets very short texts show differences.
 _PADDING = b"0123456789" * 20
+# A dictionary saves only so many bytes, however long the text.  Long texts are
+# compressed in pieces of this many bytes, each with the dictionary anew.
+_PIECE_BYTES = DICTIONARY_BYTES
 
 
 def letters(text: str | None) -> str:
@@ -77,9 +80,10 @@ class Languages:
         words = letters(text)
         if not self.compressors or not any(map(str.isalpha, words)):
             return UNDETERMINED, 0.0
-        content = _PADDING + words.encode("utf-8", "replace")
+        content = words.encode("utf-8", "replace")
+        pieces = [_PADDING + content[i:i + _PIECE_BYTES] for i in range(0, len(content), _PIECE_BYTES)]
         # Equal sizes keep the order of the dictionaries: the more frequent language wins.
-        sizes = sorted(((len(c.compress(content)), i, language)
+        sizes = sorted(((sum(len(c.compress(p)) for p in pieces), i, language)
                         for i, (language, c) in enumerate(self.compressors.items())))
         return sizes[0][2], 1.0 - sizes[0][0] / sizes[1][0] if len(sizes) > 1 else 1.0
 

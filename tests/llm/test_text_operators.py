@@ -163,6 +163,15 @@ def test_languages_of_odd_rows(spark, odd_docs):
     assert languages.Languages({}).identify("text") == ("und", 0.0)
 
 
+def test_very_long_texts_keep_their_margin():
+    draw = random.Random(10)
+    words = {l: ["".join(draw.choices("abcdefghijklmnop", k=draw.randint(3, 9))) for _ in range(2000)] for l in ("en", "de")}
+    found = languages.Languages({l: " ".join(draw.choices(w, k=8000)).encode() for l, w in words.items()})
+    for size in (300, 1_000_000):
+        language, margin = found.identify(" ".join(draw.choices(words["de"], k=size)))
+        assert language == "de" and margin >= languages.MIN_MARGIN
+
+
 def test_quality_of_held_out_documents(spark, medium_dir):
     rows = corpus.read(spark, medium_dir, "labels").join(
         quality.score_documents(spark, medium_dir), "doc_id").where("held_out").collect()
