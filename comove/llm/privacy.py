@@ -141,19 +141,19 @@ def revealing_terms(found: DataFrame, texts: DataFrame) -> DataFrame:
     ids = found.select("text_id")
     information = F.log2(F.lit(float(ids.distinct().count() + 1)) / F.col("group.n"))
     given_term = F.log2(F.least(F.col("together") / F.col("term_texts"), F.lit(1.0)))
-    revealing = stored(pairs.join(_term_texts(pairs.select("term").distinct(), texts, ids), "term")
+    revealing = stored(pairs.join(_term_texts(texts, ids), "term")
                        .select("group", "term", (1 + given_term / information).alias("disclosure"))
                        .where(F.col("disclosure") >= GENERALISE_AT), "revealing_terms")
     return near.join(revealing, ["group", "term"]).groupBy("text_id", "term").agg(F.max("disclosure").alias("disclosure"))
 
 
-def _term_texts(terms: DataFrame, texts: DataFrame, ids: DataFrame) -> DataFrame:
+def _term_texts(texts: DataFrame, ids: DataFrame) -> DataFrame:
     """How many distinct texts hold each term: every copy adds its share of one."""
     copies = stored(ids.groupBy("text_id").agg(F.count("*").alias("copies")).where("copies > 1"), "copied_texts")
     words = F.array_distinct(F.regexp_extract_all("text", F.lit(f"({_TERM})"), 1))
     return (texts.withColumn("text_id", F.xxhash64("text")).join(copies, "text_id", "left")
             .select(F.explode(words).alias("term"), (1.0 / F.coalesce("copies", F.lit(1))).alias("share"))
-            .join(terms, "term", "left_semi").groupBy("term").agg(F.round(F.sum("share")).alias("term_texts")))
+            .groupBy("term").agg(F.round(F.sum("share")).alias("term_texts")))
 
 
 def find_personal_data(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
