@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from comove.operators import curate
 from comove.operators import features as feat
+from comove.operators import history
 from comove.plans import inputs
 from comove.session import checkpoint_root, input_state_path, work_path
 from comove.sources import csv as csvio
@@ -123,6 +124,17 @@ def features_as_of(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> D
     return features(spark, data_dir, as_of=as_of)
 
 
+def feature_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of every feature row with the time it was valid, stored as a table.
+
+    One build answers what was known at any past moment: see ``history.valid_at``.
+    """
+    found = history.feature_history(
+        inputs.pairings(spark, data_dir), curate.reading_releases(inputs.raw(spark, data_dir, "indicator_readings")),
+        curate.normalize_bars(inputs.raw(spark, data_dir, "daily_bars")))
+    return spark.read.parquet(store.write_snapshot(found, work_path(spark, "published", "feature_history"), label="history"))
+
+
 def diff_snapshots(old: DataFrame, new: DataFrame, key=("pair_id", "period"),
                    values=tuple(feat.FEATURE_VALUES)) -> DataFrame:
     """Rows added, removed or changed between two feature snapshots.

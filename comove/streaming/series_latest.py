@@ -17,7 +17,7 @@ from comove.operators import series as ser
 from comove.plans.curation import upsert_readings
 from comove.session import input_state_path
 from comove.sources import store
-from comove.sources.tables import stream_path
+from comove.sources.tables import SCHEMAS, stream_path
 from comove.streaming.monthly_bars import file_stream
 
 
@@ -31,7 +31,8 @@ def latest_per_series(curated: DataFrame) -> DataFrame:
                          stable_round(F.col("value") - F.col("prev_value")).alias("delta"))
 
 
-def run_series_latest(spark: SparkSession, folder: str, state_dir: str, files_per_trigger: int | None = None) -> DataFrame:
+def merge_readings(spark: SparkSession, folder: str, state_dir: str, files_per_trigger: int | None = None) -> DataFrame:
+    """Merge the readings that are new in ``folder`` into the release ledger; return the ledger."""
     ledger = f"{state_dir}/ledger"
 
     def merge(batch: DataFrame, _batch_id: int) -> None:
@@ -43,8 +44,14 @@ def run_series_latest(spark: SparkSession, folder: str, state_dir: str, files_pe
              .option("checkpointLocation", f"{state_dir}/checkpoint")
              .trigger(availableNow=True).start())
     query.awaitTermination()
-    curated = curate.curate_readings(store.read_partitioned(spark, ledger).drop("_year"))
-    return latest_per_series(curated)
+    releases = store.read_partitioned(spark, ledger)
+    if releases is None:
+        return curate.reading_releases(spark.createDataFrame([], SCHEMAS["indicator_readings"]))
+    return releases.drop("_year")
+
+
+def run_series_latest(spark: SparkSession, folder: str, state_dir: str, files_per_trigger: int | None = None) -> DataFrame:
+    return latest_per_series(curate.curate_readings(merge_readings(spark, folder, state_dir, files_per_trigger)))
 
 
 def stream_series_latest(spark: SparkSession, data_dir: str) -> DataFrame:
