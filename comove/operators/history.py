@@ -86,9 +86,10 @@ class _Replay:
         opening, high, low, close, avg_close, avg_volume = self.measures[month].tolist()
         rows = np.flatnonzero(self.joined[:month + 1])
         before = self.measures[month - 1, 3] if month else np.nan
+        span = (high - low) / low * 100 if low else np.nan
         change = _percent(self.indicator[month], self.indicator[rows[-2]]) if len(rows) > 1 else np.nan
         return np.array([self.indicator[month], opening, high, low, close, avg_close, avg_volume, _percent(close, before),
-                         _percent(high, low), change, self._correlation(rows[-feat.CORR_WINDOW:])])
+                         span, change, self._correlation(rows[-feat.CORR_WINDOW:])])
 
     def _correlation(self, rows: np.ndarray) -> float:
         x, y = self.indicator[rows], self.measures[rows, 3]
