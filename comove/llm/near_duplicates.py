@@ -15,7 +15,7 @@ candidates, and candidates are verified on their shingles.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import count
 
 import numpy as np
@@ -37,26 +37,14 @@ _REGISTERS = BANDS * BAND_REGISTERS
 _WORD = re.compile(r"\w+")
 # Texts are sketched together up to this many characters, which bounds a task's memory.
 _CHUNK_CHARS = 2_000_000
-# Texts of one bucket are compared with each other in blocks of this many.
-_BLOCK_TEXTS = 256
+# Texts of one bucket are compared with each other in blocks of about this many texts and characters at most.
+_BLOCK_TEXTS, _BLOCK_CHARS = 256, 4_000_000
 
 
 def words(text: str | None) -> list[str]:
     return _WORD.findall((text or "").lower())
 
 
-def shingles(text: str | None) -> set[tuple[str, ...]]:
-    """All runs of five words; a shorter text is one shingle, a text without words has none."""
-    w = words(text)
-    return set(zip(*(w[i:] for i in range(SHINGLE_WORDS)))) if len(w) >= SHINGLE_WORDS else {tuple(w)} - {()}
-
-
-def similarity(a: set, b: set) -> float:
-    """Jaccard similarity of two sets of shingles."""
-    shared = len(a & b)
-    return shared / (len(a) + len(b) - shared) if shared else 0.0
-
-
 def _mixed(x: np.ndarray) -> np.ndarray:
     """Scramble 64-bit integers so that every input bit reaches every output bit."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
@@ -120,7 +108,26 @@ def band_values(texts: list[list[str]]) -> list[list[int]]:
     return [v if w else [] for v, w in zip(value.view(np.int64).tolist(), texts)]
 
 
-def _chunks(texts: pd.Series) -> Iterator[list[str]]:
+def hashed_shingles(texts: Iterable[str | None]) -> Iterator[np.ndarray]:
+    """The distinct shingles of each text as sorted hashes: all runs of five words.
+
+    A shorter text is one shingle, a text without words has none.
+    """
+    for chunk in _chunks(texts):
+        owner, shingles, _ = weighted_shingles([words(t) for t in chunk])
+        order = np.lexsort((shingles, owner))
+        yield from np.split(shingles[order], np.searchsorted(owner[order], np.arange(1, len(chunk))))
+
+
+def similar(a: np.ndarray, b: np.ndarray) -> bool:
+    """Whether the Jaccard similarity of two sets of hashed shingles reaches MIN_SIMILARITY."""
+    if min(len(a), len(b)) < MIN_SIMILARITY * max(len(a), len(b), 1):
+        return False
+    shared = len(np.intersect1d(a, b, assume_unique=True))
+    return shared >= MIN_SIMILARITY * (len(a) + len(b) - shared)
+
+
+def _chunks(texts: Iterable[str | None]) -> Iterator[list[str]]:
     chunk, size = [], 0
     for text in texts:
         chunk.append(text or "")
@@ -158,18 +165,13 @@ def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """The pairs (a, b) whose texts are similar enough."""
 
     @F.pandas_udf("boolean")
-    def similar(b: pd.Series, text_a: pd.Series, text_b: pd.Series) -> pd.Series:
-        found, known, other = [], None, set()
-        for key, x, y in zip(b, text_a, text_b):
-            if key != known:
-                known, other = key, shingles(y)
-            found.append(similarity(shingles(x), other) >= MIN_SIMILARITY)
-        return pd.Series(found, dtype=bool)
+    def verify(text_a: pd.Series, text_b: pd.Series) -> pd.Series:
+        return pd.Series([similar(x, y) for x, y in zip(hashed_shingles(text_a), hashed_shingles(text_b))], dtype=bool)
 
     texts = _texts_of(pairs.select(F.explode(F.array("a", "b")).alias("id")), texts)
     return (pairs.join(texts.withColumnsRenamed({"id": "a", "text": "text_a"}), "a")
             .join(texts.withColumnsRenamed({"id": "b", "text": "text_b"}), "b")
-            .where(similar("b", "text_a", "text_b")).select("a", "b"))
+            .where(verify("text_a", "text_b")).select("a", "b"))
 
 
 def _with_components(shared: DataFrame, links: DataFrame) -> DataFrame:
@@ -194,8 +196,10 @@ def _similar_apart(members: DataFrame, texts: DataFrame) -> DataFrame:
     """
     centres = members.where("id = centre").select("bucket", F.col("component").alias("main"))
     rows = members.where("id != centre").join(centres, "bucket").withColumn("outside", F.col("component") != F.col("main"))
-    blocks = (rows.groupBy("bucket").agg(F.count_if("outside").alias("i"), F.count("*").alias("j")).where("i > 0")
-              .select("bucket", *[F.ceil(F.col(c) / _BLOCK_TEXTS).cast("int").alias(f"{c}s") for c in ("i", "j")]))
+    # A text counts as a share of a full block by its number or by its characters, whichever is more.
+    share = F.greatest(F.lit(1 / _BLOCK_TEXTS), F.col("chars") / _BLOCK_CHARS)
+    blocks = (rows.groupBy("bucket").agg(F.sum(F.when(F.col("outside"), share)).alias("i"), F.sum(share).alias("j")).where("i > 0")
+              .select("bucket", *[F.ceil(c).cast("int").alias(f"{c}s") for c in ("i", "j")]))
     rows = stored(rows.join(blocks, "bucket"), "buckets_apart")
     own, every = "cast(pmod(xxhash64(id), {0}) as int) {1}", "explode(sequence(0, {0} - 1)) {1}"
     pieces = [rows.where(condition).selectExpr("id", "component", "bucket", f"{side} side", i.format("is", "i"), "js")
@@ -203,10 +207,10 @@ def _similar_apart(members: DataFrame, texts: DataFrame) -> DataFrame:
               for condition, side, i, j in (("outside", "true", own, every), ("true", "false", every, own))]
 
     def compare(group: pd.DataFrame) -> pd.DataFrame:
-        known = {key: shingles(text) for key, text in zip(group["id"], group["text"])}
+        known = dict(zip(group["id"], hashed_shingles(group["text"])))
         sides = [list(part[["id", "component"]].itertuples(index=False)) for part in (group[group.side], group[~group.side])]
         found = [(a, b) for a, x in sides[0] for b, y in sides[1]
-                 if x != y and similarity(known[a], known[b]) >= MIN_SIMILARITY]
+                 if x != y and similar(known[a], known[b])]
         return pd.DataFrame(found, columns=["a", "b"])
 
     kind = members.schema["id"].dataType.simpleString()
@@ -228,11 +232,12 @@ def near_duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "te
     So no link is missed, and no group of duplicates is expanded into pairs.
     """
     texts = docs.select(F.col(key).alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
-    marks = stored(texts.select("id", sketched("text").alias("s")).select("id", "s.*"), "sketches")
+    marks = stored(texts.select("id", F.char_length("text").alias("chars"), sketched("text").alias("s"))
+                   .select("id", "chars", "s.*"), "sketches")
     firsts = marks.groupBy("copy").agg(F.min("id").alias("first"))
     distinct_texts = stored(
-        marks.groupBy("copy").agg(F.min(F.struct("id", "bands")).alias("m")).select("m.*"), "distinct_texts")
-    rows = distinct_texts.select("id", F.explode("bands").alias("bucket"))
+        marks.groupBy("copy").agg(F.min(F.struct("id", "chars", "bands")).alias("m")).select("m.*"), "distinct_texts")
+    rows = distinct_texts.select("id", "chars", F.explode("bands").alias("bucket"))
     centres = rows.groupBy("bucket").agg(F.min("id").alias("centre"), F.max("id").alias("last")).where("centre < last")
     shared = stored(rows.join(centres.drop("last"), "bucket"), "shared_buckets")
 

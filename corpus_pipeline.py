@@ -27,9 +27,15 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest doc_id of every group of near duplicates."""
-    classes = near_duplicates.near_duplicate_classes(docs)
-    return _without(docs, classes.where("doc_id != class_id"))
+    """Keep the document with the smallest doc_id of every group of near duplicates.
+
+    Rows that repeat a doc_id count once.  Rows without one cannot be told apart and all stay.
+    """
+    classes = stored(near_duplicates.near_duplicate_classes(docs), "classes")
+    kept = _without(docs, classes.where("doc_id != class_id"))
+    repeated = stored(classes.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated_ids")
+    once = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
+    return _without(kept, repeated).unionByName(once)
 
 
 def drop_benchmark_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

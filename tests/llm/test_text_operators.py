@@ -196,6 +196,25 @@ def test_quality_without_labels_is_undecided(odd_docs):
 
 # ------------------------------------------------------------------ near duplicates
 
+def plain_shingles(text):
+    w = near_duplicates.words(text)
+    return set(zip(*(w[i:] for i in range(5)))) if len(w) >= 5 else {tuple(w)} - {()}
+
+
+def plain_similarity(a, b):
+    return len(a & b) / len(a | b) if a & b else 0.0
+
+
+def test_hashed_shingles_equal_sets():
+    draw = random.Random(15)
+    texts = [" ".join(draw.choices("abc", k=draw.randint(0, 30))) for _ in range(300)] + [None, "x " * 40]
+    hashed = list(near_duplicates.hashed_shingles(texts))
+    assert len(hashed) == len(texts)
+    for (a, x), (b, y) in zip(zip(texts, hashed), zip(texts[1:], hashed[1:])):
+        assert len(x) == len(plain_shingles(a)) and len(np.intersect1d(x, y)) == len(plain_shingles(a) & plain_shingles(b))
+        assert near_duplicates.similar(x, y) == (plain_similarity(plain_shingles(a), plain_shingles(b)) >= 0.8)
+
+
 def test_near_duplicates_equal_brute_force(spark):
     draw = random.Random(5)
     texts = []
@@ -211,12 +230,12 @@ def test_near_duplicates_equal_brute_force(spark):
         base = [f"w{draw.randint(0, 5000)}" for _ in range(120)]
         texts += [" ".join(base), " ".join(base + base[-24:] * 50), " ".join(base + [f"w{draw.randint(0, 5000)}" for _ in range(12)] * 50)]
     texts += [None, "", "?", "?", "A b", "a  B!"]
-    known = [near_duplicates.shingles(t) for t in texts]
+    known = [plain_shingles(t) for t in texts]
     parent = list(range(len(texts)))
     for b in range(len(texts)):
         for a in range(b):
             same = not known[a] and (texts[a] or "") == (texts[b] or "")
-            if same or near_duplicates.similarity(known[a], known[b]) >= 0.8:
+            if same or plain_similarity(known[a], known[b]) >= 0.8:
                 old, new = max(parent[a], parent[b]), min(parent[a], parent[b])
                 parent = [new if p == old else p for p in parent]
     found = near_duplicates.near_duplicate_classes(docs_of(spark, texts))
