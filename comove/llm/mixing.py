@@ -73,13 +73,16 @@ def scheduled(docs: DataFrame, shares: Mapping[str, int] | None = None, block_by
     source follow each other in an arbitrary, repeatable order; a row belongs
     to the block in which it starts.  When a source ends, its slots stay empty
     and the others keep their proportions.  ``shares`` gives whole parts per
-    source and defaults to smoothed sizes; a null source is the source ''.
+    source and defaults to smoothed sizes; a null source is the source ''.  It must
+    name every source, as no row is left out: others raise a ValueError.
     """
     size = text_bytes("text") if size is None else size
     rows = docs.select(F.struct("*").alias("row"), F.coalesce(source, F.lit("")).alias("source"),
                        F.col(key).alias("key"), size.alias("size"))
     if shares is None:
         shares = parts({r[0]: r[1] for r in rows.groupBy("source").agg(F.sum("size")).collect()})
+    elif unlisted := [r[0] for r in rows.where(~F.col("source").isin(list(shares))).select("source").distinct().limit(5).collect()]:
+        raise ValueError(f"shares do not name the sources {unlisted}")
     period = sum(shares.values())
     pattern = docs.sparkSession.createDataFrame(
         [(s, shares[s], slots) for s, slots in period_slots(shares).items()], "source string, share long, slots array<long>")

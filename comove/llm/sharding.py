@@ -140,15 +140,19 @@ def write_shards(docs: DataFrame, folder: str, shards: int, slots: int = SLOTS,
               .select("virtual_slot", "_slot_part", "shard", "_file", "_start"))
     inside = Window.partitionBy("shard", "_file").orderBy(key)
     # The layout has at most slots * SLOT_PARTS narrow rows, whatever the corpus holds.
-    (docs.select("*", *place).join(F.broadcast(layout), ["virtual_slot", "_slot_part"])
-     .withColumn("slot", F.col("_start") + F.row_number().over(inside) - 1)
-     .drop("_slot_part", "_file", "_start")
-     .write.partitionBy("shard").parquet(f"{folder}/shards"))
+    placed = (docs.select("*", *place).join(F.broadcast(layout), ["virtual_slot", "_slot_part"])
+              .withColumn("slot", F.col("_start") + F.row_number().over(inside) - 1)
+              .drop("_slot_part", "_file", "_start"))
+    placed.write.partitionBy("shard").parquet(f"{folder}/shards")
+    # Shards without rows have no files to tell the columns; the partition column comes last.
+    columns = placed.select(*[c for c in placed.columns if c != "shard"], "shard").schema
+    spark.createDataFrame([], columns).write.parquet(f"{folder}/columns")
     return current
 
 
 def read_shards(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.parquet(f"{folder}/shards")
+    """All rows that ``write_shards`` wrote to ``folder``."""
+    return spark.read.schema(spark.read.parquet(f"{folder}/columns").schema).parquet(f"{folder}/shards")
 
 
 def shard_documents(spark: SparkSession, data_dir: str, shards: int = 16) -> DataFrame:

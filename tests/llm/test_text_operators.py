@@ -300,6 +300,9 @@ def test_mixing_keeps_every_row(spark, odd_docs):
     assert found.where("slot < release or slot >= deadline").count() == 0
     assert found.select("row.*").exceptAll(docs).count() == 0 and found.count() == docs.count()
     assert mixing.scheduled(docs.limit(0), shares={"web": 1}).count() == 0
+    assert mixing.scheduled(docs, shares={"web": 3, "": 1}).count() == docs.count()
+    with pytest.raises(ValueError, match="do not name"):
+        mixing.scheduled(docs, shares={"web": 1})
 
 
 def test_shards_are_even_and_numbered_without_gaps(spark, medium_dir, scratch):
@@ -315,6 +318,9 @@ def test_shards_are_even_and_numbered_without_gaps(spark, medium_dir, scratch):
 def test_shards_of_odd_rows(spark, odd_docs, scratch):
     sharding.write_shards(odd_docs.unionByName(odd_docs), f"{scratch}/odd", 3)
     assert sharding.read_shards(spark, f"{scratch}/odd").count() == 16
+    sharding.write_shards(odd_docs.limit(0), f"{scratch}/none", 3)
+    assert sharding.read_shards(spark, f"{scratch}/none").columns == sharding.read_shards(spark, f"{scratch}/odd").columns
+    assert sharding.read_shards(spark, f"{scratch}/none").count() == 0
 
 
 def test_growing_moves_slots_only_to_the_new_shard():
