@@ -19,7 +19,7 @@ from comove.operators import curate
 from comove.plans import inputs
 from comove.session import input_state_path
 from comove.sources import store
-from comove.sources.tables import read_table, table_path
+from comove.sources.tables import SCHEMAS, read_table, table_path
 
 READING_COLUMNS = ["series_id", "period", "value", "released_at", "first_released_at", "n_releases"]
 BAR_COLUMNS = ["exchange_code", "symbol", "trade_date", "open", "high", "low", "close", "volume",
@@ -36,22 +36,31 @@ def upsert_readings(batch_raw: DataFrame, ledger_path: str) -> DataFrame:
     distinct releases stays exact across batches and reruns.
     """
     releases = curate.reading_releases(batch_raw).withColumn("_year", F.year("period"))
-    ledger = store.upsert_partitions(releases, ledger_path, "_year", lambda rows: rows.distinct())
-    return curate.curate_readings(ledger.drop("_year")).select(*READING_COLUMNS)
+    store.upsert_partitions(releases, ledger_path, "_year", lambda rows: rows.distinct())
+    return stored_readings(batch_raw.sparkSession, ledger_path)
+
+
+def stored_readings(spark: SparkSession, ledger_path: str) -> DataFrame:
+    """The curated readings of a release ledger."""
+    ledger = store.read_partitioned(spark, ledger_path)
+    if ledger is None:
+        ledger = curate.reading_releases(spark.createDataFrame([], SCHEMAS["indicator_readings"]))
+    return curate.curate_readings(ledger).select(*READING_COLUMNS)
 
 
 def ingest_indicator_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land every reading into the curated store; one current value per series and month.
 
-    The store of these files lasts: a later call merges what has been added since.
+    The store of these files lasts: a later call merges only the files added
+    since, and with none it only reads the store.
     """
-    return upsert_readings(read_table(spark, data_dir, "indicator_readings"),
-                           _lasting_store(spark, data_dir, "indicator_readings"))
+    folder = _merge_new_files(spark, data_dir, "indicator_readings", upsert_readings)
+    return stored_readings(spark, folder)
 
 
-def _lasting_store(spark: SparkSession, data_dir: str, name: str) -> str:
-    return store.state_folder(spark, input_state_path(spark, f"curated/{name}", data_dir),
-                              [table_path(data_dir, name)], may_grow=True)
+def _merge_new_files(spark: SparkSession, data_dir: str, name: str, merge) -> str:
+    return store.merge_new_files(read_table(spark, data_dir, name), input_state_path(spark, f"curated/{name}", data_dir),
+                                 table_path(data_dir, name), merge)
 
 
 # --------------------------------------------------------------------------- bars
@@ -67,7 +76,15 @@ def upsert_bars(batch_raw: DataFrame, table_path: str) -> DataFrame:
     def merge(r: DataFrame) -> DataFrame:
         return curate.latest_bars(r).withColumn("_year", F.year("trade_date"))
 
-    table = store.upsert_partitions(rows, table_path, "_year", merge)
+    store.upsert_partitions(rows, table_path, "_year", merge)
+    return stored_bars(batch_raw.sparkSession, table_path)
+
+
+def stored_bars(spark: SparkSession, table_path: str) -> DataFrame:
+    """The curated bars of a table that ``upsert_bars`` maintains."""
+    table = store.read_partitioned(spark, table_path)
+    if table is None:
+        table = curate.curate_bars(spark.createDataFrame([], SCHEMAS["daily_bars"]))
     return table.select(*BAR_COLUMNS)
 
 
@@ -77,10 +94,11 @@ def ingest_daily_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     The table of these files lasts, as for readings.  The quarantine (one row
     per failing bar and check, ``reason``) is a snapshot beside it.
     """
-    base = _lasting_store(spark, data_dir, "daily_bars")
-    table = upsert_bars(read_table(spark, data_dir, "daily_bars"), f"{base}/bars")
-    store.write_snapshot(curate.quarantine_bars(table), f"{base}/quarantine")
-    return table
+
+    def land(rows: DataFrame, folder: str) -> None:
+        store.write_snapshot(curate.quarantine_bars(upsert_bars(rows, f"{folder}/bars")), f"{folder}/quarantine")
+
+    return stored_bars(spark, f"{_merge_new_files(spark, data_dir, 'daily_bars', land)}/bars")
 
 
 def quarantined_bars(spark: SparkSession, data_dir: str) -> DataFrame:

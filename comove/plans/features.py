@@ -12,6 +12,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from comove.functions.exprs import normalize_symbol
 from comove.operators import curate
 from comove.operators import features as feat
 from comove.operators import history
@@ -228,9 +229,9 @@ def resume_feature_build(spark: SparkSession, data_dir: str, batch_size: int = 5
     committed folder per finished batch holding its feature rows and the ids
     of its pairings.  A batch becomes visible only when its commit record is
     appended, after both folders are complete; on restart, pairings listed
-    by committed batches are skipped.  A batch reads only the bars of its own
-    instruments, which lie together in the stored copy.  The result is the
-    union of committed batches.
+    by committed batches are skipped.  A batch holds pairings of neighbouring
+    instruments, whose bars lie together in the stored copy, and reads only
+    those.  The result is the union of committed batches.
     """
     base = run_dir or store.state_folder(
         spark, input_state_path(spark, "resume_feature_build", data_dir),
@@ -251,11 +252,21 @@ def resume_feature_build(spark: SparkSession, data_dir: str, batch_size: int = 5
         remaining = pairings.join(finished, "pair_id", "left_anti")
     n_remaining = remaining.count()
     n_batches = max(1, -(-n_remaining // batch_size)) if n_remaining else 0
-    bucket = F.pmod(F.xxhash64("pair_id"), F.lit(n_batches)) if n_batches else None
+    if n_batches:
+        checkpoint_root(spark)
+        remaining = (remaining.withColumn("_symbol", normalize_symbol("symbol"))
+                     .repartitionByRange(n_batches, "exchange_code", "_symbol", "pair_id")
+                     .withColumn("_batch", F.spark_partition_id()).checkpoint())
     for b in range(n_batches):
-        batch = remaining.where(bucket == b)
+        batch = remaining.where(F.col("_batch") == b)
+        # At most one instrument per pairing of the batch; as literals they reach the scan.
+        instruments = batch.select("exchange_code", "_symbol").distinct().collect()
+        if not instruments:
+            continue
+        exchanges, symbols = (sorted({r[i] for r in instruments if r[i] is not None}) for i in (0, 1))
+        own_bars = bars.where(F.col("exchange_code").isin(exchanges) & F.col("symbol").isin(symbols))
         path = f"{batches}/b={store.new_version()}"
-        feat.feature_table(batch, readings, bars).write.parquet(f"{path}/features")
+        feat.feature_table(batch, readings, own_bars).write.parquet(f"{path}/features")
         batch.select("pair_id").write.parquet(f"{path}/pairs")
         store.commit(spark, batches, path, label="batch")
     paths = committed_paths()

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import uuid
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -163,8 +164,23 @@ def upsert_partitions(batch: DataFrame, base: str, partition_col: str, merge) ->
 _STATE_SCHEMA = "version string, state string, newest timestamp, digest decimal(38,0)"
 
 
-def state_folder(spark: SparkSession, base: str, inputs: list[str], may_grow: bool) -> str:
-    """The folder below ``base`` where a job over these input files left its state, or a new one.
+@dataclass(frozen=True)
+class InputState:
+    """What a job over some input files left behind, and how the files have changed since.
+
+    ``folder`` holds its state; it is a new folder if there is none that fits.
+    ``since`` is the time of the newest file the state was made from, None for
+    a new one.  ``entry`` records the state as made from the files as they are.
+    """
+
+    folder: str
+    since: _dt.datetime | None
+    unchanged: bool
+    entry: tuple
+
+
+def find_state(spark: SparkSession, base: str, inputs: list[str], may_grow: bool) -> InputState:
+    """The state below ``base`` that fits these input files.
 
     State is reused while the files it was made from are unchanged.  With
     ``may_grow`` newer files may have come since, as for a stream.
@@ -182,17 +198,40 @@ def state_folder(spark: SparkSession, base: str, inputs: list[str], may_grow: bo
         if "PATH_NOT_FOUND" not in str(err):
             raise
         last = None
+    version = new_version()
     if last is not None:
         known = files.where(F.col("modificationTime") <= F.lit(last["newest"])) if may_grow else files
         if known.agg(digest).first()[0] == last["digest"]:
-            if now == last["digest"]:
-                return last["state"]
-            state = last["state"]
-        else:
-            last = None
-    version = new_version()
-    if last is None:
-        state = f"{base}/state-{version}"
-    (spark.createDataFrame([(version, state, newest, now)], _STATE_SCHEMA).coalesce(1)
-     .write.mode("append").json(f"{base}/_states"))
-    return state
+            return InputState(last["state"], last["newest"], now == last["digest"], (version, last["state"], newest, now))
+    folder = f"{base}/state-{version}"
+    return InputState(folder, None, False, (version, folder, newest, now))
+
+
+def record_state(spark: SparkSession, base: str, state: InputState) -> None:
+    """Remember that ``state`` was made from the input files as they were when it was looked up."""
+    spark.createDataFrame([state.entry], _STATE_SCHEMA).coalesce(1).write.mode("append").json(f"{base}/_states")
+
+
+def state_folder(spark: SparkSession, base: str, inputs: list[str], may_grow: bool) -> str:
+    """The folder for a job that keeps track of its own progress, as streams do: see ``find_state``."""
+    state = find_state(spark, base, inputs, may_grow)
+    if not state.unchanged:
+        record_state(spark, base, state)
+    return state.folder
+
+
+def merge_new_files(rows: DataFrame, base: str, path: str, merge) -> str:
+    """Call ``merge(rows, folder)`` with the rows of files added since the last call; return the folder.
+
+    ``rows`` reads the table at ``path``.  Its older files are not opened, and
+    nothing is called if there are no new ones.  Files count as merged only
+    after ``merge`` has ended, so it must bear to see rows again.
+    """
+    spark = rows.sparkSession
+    state = find_state(spark, base, [path], may_grow=True)
+    if not state.unchanged:
+        if state.since is not None:
+            rows = rows.where(F.col("_metadata.file_modification_time") > F.lit(state.since))
+        merge(rows, state.folder)
+        record_state(spark, base, state)
+    return state.folder

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import time
 
 import pyarrow.parquet as pq
 import pytest
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from comove.operators import curate
 from comove.operators import resample as rs
 from comove.plans import bars as bar_jobs
+from comove.plans import curation
 from comove.plans import features as feature_jobs
 from comove.plans.curation import upsert_bars, upsert_readings
 from comove.plans import inputs
@@ -162,6 +164,46 @@ def test_one_day_rewrites_one_year_and_removed_rows_stay_removed(spark, small_di
     assert store.read_partitioned(spark, base) is None
 
 
+def test_ingest_merges_only_new_files(spark, small_dir, scratch, monkeypatch):
+    folder, merged, plain = os.path.join(scratch, "data"), [], store.upsert_partitions
+    for name in ("daily_bars", "indicator_readings"):
+        read_table(spark, small_dir, name).repartition(2).write.parquet(f"{folder}/{name}.parquet")
+
+    def watched(batch, *args):
+        merged.append(batch.count())
+        return plain(batch, *args)
+
+    monkeypatch.setattr(store, "upsert_partitions", watched)
+    jobs = {"daily_bars": (curation.ingest_daily_bars, inputs.bars, "received_at"),
+            "indicator_readings": (curation.ingest_indicator_readings, inputs.readings, "released_at")}
+    for name, (ingest, expected, arrived) in jobs.items():
+        first = _rows(ingest(spark, folder))
+        assert len(merged) == 1 and _rows(ingest(spark, folder)) == first and len(merged) == 1
+        # A made-up later delivery in a file of its own.
+        time.sleep(0.05)
+        (read_table(spark, small_dir, name).limit(1).withColumn(arrived, F.lit("2099-01-01 00:00:00").cast("timestamp_ntz"))
+         .write.mode("append").parquet(f"{folder}/{name}.parquet"))
+        wanted = expected(spark, folder)
+        again = ingest(spark, folder)
+        assert merged[1:] == [1] and _rows(again) == _rows(wanted.select(*again.columns)) != first
+        merged.clear()
+
+
+def test_ingest_goes_on_after_a_stop(spark, small_dir, scratch, monkeypatch):
+    folder = os.path.join(scratch, "data")
+    read_table(spark, small_dir, "daily_bars").write.parquet(f"{folder}/daily_bars.parquet")
+
+    def stop(*args):
+        raise RuntimeError("stopped for the test")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(store, "upsert_partitions", stop)
+        with pytest.raises(RuntimeError, match="stopped for the test"):
+            curation.ingest_daily_bars(spark, folder)
+    table = curation.ingest_daily_bars(spark, folder)
+    assert _rows(table) == _rows(inputs.bars(spark, small_dir).select(*table.columns))
+
+
 def test_unchanged_refresh_reports_nothing(spark, small_dir):
     table = feature_jobs.features(spark, small_dir)
     assert feature_jobs.diff_snapshots(table, table).isEmpty()
