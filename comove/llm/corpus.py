@@ -10,6 +10,8 @@ from comove.sources.tables import table_path
 
 # Groups are ordered in this many parts, so that no group has to pass through one task.
 PARTS = 1024
+# Keys with at least one in so many rows are joined without a shuffle.
+FREQUENT_KEYS = 200
 
 
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -28,6 +30,20 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def joined_by_copy(rows: DataFrame, values: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join ``values``, which has one row per ``key``, to ``rows``, most of which may share a few keys.
+
+    Keys that hold at least one in FREQUENT_KEYS rows are no more than that many
+    at any size, so their values are broadcast and their rows stay where they
+    are.  Only the rows of all other keys are shuffled.  ``rows`` is read more
+    than once and should be stored; keys must not be null.
+    """
+    least = rows.count() / FREQUENT_KEYS
+    frequent = F.broadcast(stored(rows.groupBy(key).count().where(F.col("count") >= least).select(key), "frequent_keys"))
+    in_place = rows.join(frequent, key, "left_semi").join(F.broadcast(values.join(frequent, key, "left_semi")), key, how)
+    return in_place.unionByName(rows.join(frequent, key, "left_anti").join(values, key, how))
+
+
 def running_start(df: DataFrame, group: str, key: str, size: str, start: str) -> DataFrame:
     """Add ``start``: the sum of ``size`` over the rows before this one in its group.
 

@@ -24,7 +24,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from comove.llm.corpus import read, stored
+from comove.llm.corpus import joined_by_copy, read, stored
 from comove.llm.graphs import components
 
 SHINGLE_WORDS = 5
@@ -234,7 +234,6 @@ def near_duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "te
     texts = docs.select(F.col(key).alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     marks = stored(texts.select("id", F.char_length("text").alias("chars"), sketched("text").alias("s"))
                    .select("id", "chars", "s.*"), "sketches")
-    firsts = marks.groupBy("copy").agg(F.min("id").alias("first"))
     distinct_texts = stored(
         marks.groupBy("copy").agg(F.min(F.struct("id", "chars", "bands")).alias("m")).select("m.*"), "distinct_texts")
     rows = distinct_texts.select("id", "chars", F.explode("bands").alias("bucket"))
@@ -248,8 +247,9 @@ def near_duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "te
     links = stored(links.unionByName(found), "similar_pairs")
     links = links.unionByName(_similar_apart(_with_components(shared, links), texts))
     classes = components(links).withColumnRenamed("node", "first")
-    return (marks.select("id", "copy").join(firsts, "copy").join(classes, "first", "left")
-            .select(F.col("id").alias(key), F.coalesce("component", "first").alias("class_id")))
+    of_copies = stored(marks.groupBy("copy").agg(F.min("id").alias("first")).join(classes, "first", "left")
+                       .select("copy", F.coalesce("component", "first").alias("class_id")), "classes_of_copies")
+    return joined_by_copy(marks.select("id", "copy"), of_copies, "copy").select(F.col("id").alias(key), "class_id")
 
 
 def classify_documents(spark: SparkSession, data_dir: str) -> DataFrame:

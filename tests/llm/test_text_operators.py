@@ -50,6 +50,16 @@ def test_token_index_finds_what_all_rules_find():
         assert index.judge(host, path) == every.judge(host, path)
 
 
+# ------------------------------------------------------------------ joins with copies
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_join_with_frequent_keys_equals_plain_join(spark, how):
+    rows = spark.createDataFrame([(i, 1 if i % 3 else i) for i in range(900)], "id long, k long")
+    values = spark.createDataFrame([(k, str(k)) for k in range(0, 900, 2)] + ([(1, "one")] if how == "inner" else []), "k long, v string")
+    found = corpus.joined_by_copy(rows, values, "k", how)
+    assert sorted(map(tuple, found.collect()), key=str) == sorted(map(tuple, rows.join(values, "k", how).collect()), key=str)
+
+
 # ------------------------------------------------------------------ personal data
 
 BASE_PATTERNS = (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
