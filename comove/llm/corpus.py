@@ -30,16 +30,18 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def joined_by_copy(rows: DataFrame, values: DataFrame, key: str, how: str = "inner") -> DataFrame:
+def joined_by_copy(rows: DataFrame, values: DataFrame, key: str, how: str = "inner", keys: DataFrame | None = None) -> DataFrame:
     """Join ``values``, which has one row per ``key``, to ``rows``, most of which may share a few keys.
 
     Keys that hold at least one in FREQUENT_KEYS rows are no more than that many
     at any size, so their values are broadcast and their rows stay where they
-    are.  Only the rows of all other keys are shuffled.  ``rows`` is read more
-    than once and should be stored; keys must not be null.
+    are.  Only the rows of all other keys are shuffled.  Both tables are read
+    more than once and should be stored; keys must not be null.  ``keys`` may
+    give the keys of all rows where they are cheaper to read.
     """
-    least = rows.count() / FREQUENT_KEYS
-    frequent = F.broadcast(stored(rows.groupBy(key).count().where(F.col("count") >= least).select(key), "frequent_keys"))
+    keys = rows if keys is None else keys
+    least = keys.count() / FREQUENT_KEYS
+    frequent = F.broadcast(stored(keys.groupBy(key).count().where(F.col("count") >= least).select(key), "frequent_keys"))
     in_place = rows.join(frequent, key, "left_semi").join(F.broadcast(values.join(frequent, key, "left_semi")), key, how)
     return in_place.unionByName(rows.join(frequent, key, "left_anti").join(values, key, how))
 

@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from comove.llm.corpus import read, stored
+from comove.llm.corpus import joined_by_copy, read, stored
 
 # Identifiers first, in the order that sorts spans with equal starts.
 KINDS = ("email", "ip", "card", "phone", "removed", "generalised")
@@ -151,7 +151,7 @@ def _term_texts(texts: DataFrame, ids: DataFrame) -> DataFrame:
     """How many distinct texts hold each term: every copy adds its share of one."""
     copies = stored(ids.groupBy("text_id").agg(F.count("*").alias("copies")).where("copies > 1"), "copied_texts")
     words = F.array_distinct(F.regexp_extract_all("text", F.lit(f"({_TERM})"), 1))
-    return (texts.withColumn("text_id", F.xxhash64("text")).join(copies, "text_id", "left")
+    return (joined_by_copy(texts.withColumn("text_id", F.xxhash64("text")), copies, "text_id", "left", keys=ids)
             .select(F.explode(words).alias("term"), (1.0 / F.coalesce("copies", F.lit(1))).alias("share"))
             .groupBy("term").agg(F.round(F.sum("share")).alias("term_texts")))
 
@@ -168,11 +168,11 @@ def find_personal_data(docs: DataFrame, key: str = "doc_id", text: str = "text")
                    .select("key", "text_id", "found.*", F.when(F.size("found.spans") > 0, F.col("text")).alias("text")),
                    "identifiers")
     remove = F.col("disclosure") >= REMOVE_AT
-    revealing = revealing_terms(found, texts).groupBy("text_id").agg(
+    revealing = stored(revealing_terms(found, texts).groupBy("text_id").agg(
         F.collect_list(F.when(remove, F.col("term"))).alias("removed"),
-        F.collect_list(F.when(~remove, F.col("term"))).alias("generalised"))
+        F.collect_list(F.when(~remove, F.col("term"))).alias("generalised")), "terms_to_mark")
     added = _marked("text", "spans", "removed", "generalised")
-    return found.join(revealing, "text_id", "left").select(
+    return joined_by_copy(found, revealing, "text_id", "left").select(
         F.col("key").alias(key), F.array_sort(F.concat("spans", added)).alias("spans"))
 
 
