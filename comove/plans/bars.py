@@ -15,7 +15,7 @@ from comove.operators import curate
 from comove.operators import resample as rs
 from comove.operators import stats
 from comove.plans import inputs
-from comove.session import checkpoint_root, new_run_path
+from comove.session import new_run_path
 from comove.sources import store
 from comove.sources.tables import read_table
 from comove.sources.wide import flatten_wide
@@ -194,8 +194,7 @@ def merge_monthly_batch(batch_raw: DataFrame, bars_path: str, months_path: str)
                              F.year("period").alias("_year"))
 
     # The changed months are few and their plan is long: it runs once.
-    checkpoint_root(spark)
-    changed = rows.select(*INST, "period", "period_end", *cols, "_v", "_year").checkpoint()
+    changed = store.stored(rows.select(*INST, "period", "period_end", *cols, "_v", "_year"), "changed_months")
     table = store.upsert_partitions(changed, months_path, "_year", merge)
     return table.select(*PERIOD_COLUMNS)
 

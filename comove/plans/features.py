@@ -253,10 +253,9 @@ def resume_feature_build(spark: SparkSession, data_dir: str, batch_size: int = 5
     n_remaining = remaining.count()
     n_batches = max(1, -(-n_remaining // batch_size)) if n_remaining else 0
     if n_batches:
-        checkpoint_root(spark)
-        remaining = (remaining.withColumn("_symbol", normalize_symbol("symbol"))
-                     .repartitionByRange(n_batches, "exchange_code", "_symbol", "pair_id")
-                     .withColumn("_batch", F.spark_partition_id()).checkpoint())
+        remaining = store.stored(remaining.withColumn("_symbol", normalize_symbol("symbol"))
+                                 .repartitionByRange(n_batches, "exchange_code", "_symbol", "pair_id")
+                                 .withColumn("_batch", F.spark_partition_id()), "pairing_batches")
     for b in range(n_batches):
         batch = remaining.where(F.col("_batch") == b)
         # At most one instrument per pairing of the batch; as literals they reach the scan.

@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from comove.session import new_run_path
+
 _LOG = "_commits"
 _LOG_SCHEMA = T.StructType([
     T.StructField("version", T.StringType()),
@@ -53,6 +55,16 @@ def write_snapshot(df: DataFrame, base: str, label: str = "", fmt: str = "parque
     return path
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write an intermediate result to a new folder of the shared work folder and read it back.
+
+    Its plan runs once, however often the result is used, and lost executors cost none of it.
+    """
+    path = new_run_path(df.sparkSession, "steps", name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def commits(spark: SparkSession, base: str) -> DataFrame | None:
     """The commit log below ``base``, or None when nothing was committed."""
     try:

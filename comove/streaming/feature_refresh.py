@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from comove.operators import curate
 from comove.operators import features as feat
 from comove.plans.curation import upsert_bars, upsert_readings
-from comove.session import checkpoint_root, input_state_path
+from comove.session import input_state_path
 from comove.sources import store
 from comove.sources.tables import read_table, stream_path
 from comove.streaming.monthly_bars import file_stream
@@ -57,8 +57,7 @@ def rebuild_pairings(spark: SparkSession, affected: DataFrame, readings_ledger:
         kept = r.withColumn("_newest", newest).where(F.col("_gen") == F.col("_newest")).drop("_newest")
         return kept.where(F.col("period").isNotNull())
 
-    checkpoint_root(spark)
-    store.upsert_partitions(rows.checkpoint(), features_path, "_bucket", merge)
+    store.upsert_partitions(store.stored(rows, "rebuilt_pairings"), features_path, "_bucket", merge)
 
 
 def _feature_schema(spark: SparkSession):
