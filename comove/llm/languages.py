@@ -21,8 +21,8 @@ from comove.llm.corpus import read
 UNDETERMINED = "und"
 
 DICTIONARY_BYTES = 64 << 10
-# About this many labelled rows per language are read for its dictionary, up to this many characters of each.
-SAMPLE_ROWS, SAMPLE_CHARS = 160, 1000
+# About this many distinct texts per language are read for its dictionary, a stretch of up to this many characters of each.
+SAMPLE_TEXTS, SAMPLE_CHARS = 160, 1000
 # Texts are rejected when the best dictionary saves less than this share over the second best.
 MIN_MARGIN = 0.005
 
@@ -44,21 +44,25 @@ def letters(text: str | None) -> str:
 def fit_dictionaries(labelled: DataFrame, text: str = "text", lang: str = "lang") -> dict[str, bytes]:
     """One dictionary per non-null language, most frequent language first.
 
-    The sample per language is bounded by SAMPLE_ROWS (on average) and
-    SAMPLE_CHARS.  Rows are chosen by the hash of their text, so the same table gives the
-    same dictionaries.  Languages whose texts have no letters are left out.
+    The sample per language is bounded by SAMPLE_TEXTS (on average) and
+    SAMPLE_CHARS; copies of a text count once.  The hash of a text decides
+    whether it is chosen, which stretch of it is read, and its place in the
+    dictionary, so the same table gives the same dictionaries.  Languages
+    whose texts have no letters are left out.
     """
-    rows = labelled.select(F.col(lang).alias("lang"), F.col(text).alias("text")).dropna()
-    counts = {r[0]: r[1] for r in rows.groupBy("lang").count().collect()}
+    rows = labelled.select(F.col(lang).alias("lang"), F.col(text).alias("text"), F.xxhash64(text).alias("hash")).dropna()
+    counts = {r.lang: (r.rows, max(1, r.texts)) for r in rows.groupBy("lang").agg(
+        F.count("*").alias("rows"), F.approx_count_distinct("hash").alias("texts")).collect()}
     if not counts:
         return {}
-    share = F.create_map(*[F.lit(x) for l, n in counts.items() for x in (l, min(1.0, SAMPLE_ROWS / n))])
-    spread = F.pmod(F.xxhash64("text"), F.lit(1 << 20)) / float(1 << 20)
+    share = F.create_map(*[F.lit(x) for l, (_, n) in counts.items() for x in (l, min(1.0, SAMPLE_TEXTS / n))])
+    spread = F.pmod("hash", F.lit(1 << 20)) / float(1 << 20)
+    start = F.pmod(F.xxhash64("hash"), F.greatest(F.char_length("text") - SAMPLE_CHARS + 1, F.lit(1))).cast("int") + 1
     sample = (rows.where(spread < F.element_at(share, F.col("lang")))
-              .select("lang", F.substring("text", 1, SAMPLE_CHARS).alias("text")).distinct().collect())
+              .select("lang", "hash", F.substring("text", start, F.lit(SAMPLE_CHARS)).alias("text")).distinct().collect())
     found = {}
-    for language in sorted(counts, key=lambda l: (-counts[l], l)):
-        content = "\n".join(sorted(letters(r.text) for r in sample if r.lang == language))
+    for language in sorted(counts, key=lambda l: (-counts[l][0], l)):
+        content = "\n".join(letters(r.text) for r in sorted(sample, key=lambda r: r.hash) if r.lang == language)
         if any(map(str.isalpha, content)):
             found[language] = content.encode()[:DICTIONARY_BYTES]
     return found

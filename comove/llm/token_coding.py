@@ -1,230 +1,200 @@
-"""Lossless coding of token ids by context mixing and binary arithmetic coding.
+"""Lossless coding of token ids by context mixing and range coding.
 
-An id is written as the path to its leaf in a Huffman tree of the batch's ids.
-Three predictions of the next turn are mixed: from the tree node alone
-(order 0), with the id before (order 1) and with the two before (order 2).
-All of them, and the weights that mix them, adapt while coding.
+Three predictions of the next id are mixed: the id that last followed the two
+ids before (order 2), the one that last followed the id before (order 1), and
+how frequent each id is in the batch (order 0).  The first two each name one id;
+how far they are trusted depends on how often they were right lately, so the
+mixture adapts while coding.  An id takes one step of the range coder if one of
+them names it, and two otherwise.
 
 A batch is cut into blocks that start from a fresh state and have a checksum
 each, so every block can be read on its own.  All blocks of a batch are coded
-side by side, one array operation per turn for all of them.  Arithmetic is on
+side by side, one array operation per id for all of them.  Arithmetic is on
 whole numbers only, so every machine decodes what any other has written.
 
-Layout of a batch, little-endian: magic ``IDS1``, number of ids, ids per
-block, length of the compressed code lengths (uint32 each), the code lengths
-(zlib, uint8 per id up to the largest), then per block the length of its bytes,
-its number of turns and the crc32 of its ids (uint32 each), then the blocks'
-bytes one after another.
+Layout of a batch, little-endian: magic ``IDS2``, number of ids, ids per
+block, length of the compressed frequency levels (uint32 each), the levels
+(zlib, uint8 per id up to the largest), then per block the length of its bytes
+and the crc32 of its ids (uint32 each), then the blocks' bytes one after another.
 """
 
 from __future__ import annotations
 
-import heapq
-import math
 import struct
 import zlib
 from collections.abc import Iterable
 
 import numpy as np
 
-MAGIC = b"IDS1"
+MAGIC = b"IDS2"
 BLOCK_IDS = 512
-# Blocks coded side by side; their tables should stay in the processor's cache.
-_LANES = 2048
+# Blocks coded side by side, which bounds the memory of their tables.
+_LANES = 4096
 
 _HEADER = struct.Struct("<4sIII")
-_ONE = 1 << 16
-_SLOT_BITS = 10
-_SLOTS = 1 << _SLOT_BITS
-_MAX_CODE = 40
-
-# Logistic scale of predictions: stretch(p) = ln(p / (1 - p)) in steps of 1/256, for p in 1/65536.
-_STRETCH = np.array([round(256 * math.log((p + 0.5) / (_ONE - 0.5 - p))) for p in range(_ONE)], np.int32)
-_SQUASH = np.array([min(_ONE - 32, max(32, round(_ONE / (1 + math.exp(-x / 256))))) for x in range(-2560, 2560)], np.int32)
-
-
-def code_lengths(counts: np.ndarray) -> np.ndarray:
-    """Huffman code length of every id; 0 for ids that do not occur."""
-    lengths = np.zeros(len(counts), np.uint8)
-    present = np.flatnonzero(counts)
-    if len(present) == 1:
-        lengths[present] = 1
-        return lengths
-    heap = [(int(counts[i]), n) for n, i in enumerate(present)]
-    heapq.heapify(heap)
-    parent = [0] * (2 * len(present) - 1)
-    for joined in range(len(present), len(parent)):
-        (a, x), (b, y) = heapq.heappop(heap), heapq.heappop(heap)
-        parent[x] = parent[y] = joined
-        heapq.heappush(heap, (a + b, joined))
-    depth = [0] * len(parent)
-    for node in range(len(parent) - 2, -1, -1):
-        depth[node] = depth[parent[node]] + 1
-    lengths[present] = depth[:len(present)]
-    return lengths
-
-
-class Tree:
-    """The canonical code of some lengths: codes for writing, child nodes for reading."""
-
-    def __init__(self, lengths: np.ndarray):
-        self.lengths = lengths.astype(np.int64)
-        order = np.lexsort((np.arange(len(lengths)), lengths))
-        order = order[lengths[order] > 0]
-        self.codes = np.zeros(len(lengths), np.int64)
-        code = previous = 0
-        for i in order:
-            code <<= int(lengths[i]) - previous
-            self.codes[i], previous = code, int(lengths[i])
-            code += 1
-        # Nodes are numbered from 1; a negative child is the leaf of id -1 - child.
-        nodes: dict[tuple[int, int], int] = {(0, 0): 1}
-        children = [[0, 0], [0, 0]]
-        for i in order:
-            node = 1
-            for depth in range(1, int(lengths[i]) + 1):
-                prefix = int(self.codes[i]) >> (int(lengths[i]) - depth)
-                if depth == lengths[i]:
-                    children[node][prefix & 1] = -1 - int(i)
-                    continue
-                if (depth, prefix) not in nodes:
-                    nodes[depth, prefix] = len(children)
-                    children[node][prefix & 1] = len(children)
-                    children.append([0, 0])
-                node = nodes[depth, prefix]
-        self.children = np.array(children, np.int32).ravel()
-
-
-class _Mixer:
-    """Predictions of the next turn for many blocks at once."""
+# Every block remembers what followed up to this many contexts of each order.
+_SLOT_BITS = 9
+# Shares of the mixture are in 1/4096; a prediction's share moves between these bounds.
+_SHARE_BITS = 12
+_LEAST_SHARE, _GREATEST_SHARE = 16, 3840
+# First shares of a prediction that was never made, and of one that was right 0, 1 and 2 or more times.
+_FIRST_SHARES = (_LEAST_SHARE, 400, 2000, 3000)
+
+_WORD = np.uint64(32)
+_WORD_SIZE = np.uint64(1 << 32)
+_LOW_WORD = np.uint64((1 << 32) - 1)
+
+# Frequencies are stored as levels: 1 for each of these values, eight to a doubling.
+_MAX_TOTAL = 1 << 20
+_FREQUENCIES = np.unique([((8 + m) << e) >> 3 for e in range(21) for m in range(8)])
+
+
+def frequency_levels(counts: np.ndarray) -> np.ndarray:
+    """The level of every id's frequency; 0 for ids that do not occur."""
+    scaled = counts * _MAX_TOTAL // max(_MAX_TOTAL, int(counts.sum()))
+    levels = np.searchsorted(_FREQUENCIES, np.maximum(scaled, 1), side="right")
+    return np.where(counts > 0, levels, 0).astype(np.uint8)
+
+
+class Frequencies:
+    """Order 0: every id's stretch of a line whose length is ``total``."""
+
+    def __init__(self, levels: np.ndarray):
+        self.widths = np.append(0, _FREQUENCIES)[levels].astype(np.uint64)
+        self.starts = np.cumsum(self.widths) - self.widths
+        self.total = self.widths.sum()
+        self.id_at = np.repeat(np.arange(len(levels), dtype=np.int32), self.widths.astype(np.int64))
+
+
+class _Followers:
+    """Orders 1 and 2: which id last followed a context, and how far to trust that."""
 
     def __init__(self, lanes: int):
-        self.tables = np.full(3 * lanes * _SLOTS, _ONE // 2, np.uint16)
-        self.base = (np.arange(3)[:, None] * lanes + np.arange(lanes)) * _SLOTS
-        self.weights = np.full((3, lanes), 22000, np.int32)
-
-    def predict(self, contexts: np.ndarray, node: np.ndarray) -> np.ndarray:
-        """Probability of a right turn, of 65536, for the first blocks."""
-        blocks = len(node)
-        self.place = self.base[:, :blocks] + (((contexts ^ node) * np.uint32(0x9E3779B1)) >> np.uint32(32 - _SLOT_BITS))
-        self.found = self.tables.take(self.place).astype(np.int32)
-        self.stretched = _STRETCH.take(self.found)
-        self.mixing = self.weights[:, :blocks]
-        total = (self.stretched * self.mixing).sum(axis=0, dtype=np.int32) >> 16
-        self.probability = _SQUASH.take(total + len(_SQUASH) // 2, mode="clip")
-        return self.probability
-
-    def learn(self, turn: np.ndarray) -> None:
-        target = turn * np.int32(_ONE - 1)
-        self.tables[self.place] = self.found + ((target - self.found) >> 4)
-        self.mixing += (self.stretched * ((target - self.probability) >> 4)) >> 11
-
-
-def _code(turns: np.ndarray, tree: Tree, ids: np.ndarray, data: np.ndarray, writing: bool) -> np.ndarray:
-    """Code blocks side by side, one turn of each at a time, and return how many bytes each took.
-
-    Row by row, ``ids`` is turned into ``data`` or the other way round.  Blocks
-    are sorted by their number of turns, the longest first, so those still
-    going are always the first ones.
+        lane = np.arange(2)[:, None] * lanes + np.arange(lanes)
+        # An entry is 4 * (id + 1) + how often it was right, up to 3; 0 where nothing is known.
+        self.entries = np.zeros(2 * lanes << _SLOT_BITS, np.int32)
+        self.entry_base = lane << _SLOT_BITS
+        self.shares = np.tile(np.array(_FIRST_SHARES, np.int32), 2 * lanes)
+        self.share_base = lane * len(_FIRST_SHARES)
+        self.contexts = np.zeros((2, lanes), np.uint32)
+
+    def predict(self, n: int) -> tuple[np.ndarray, np.ndarray]:
+        """For the first n blocks, the id (plus 1) named by each order and its share of the mixture."""
+        self.place = self.entry_base[:, :n] + (self.contexts[:, :n] >> np.uint32(32 - _SLOT_BITS))
+        self.entry = self.entries.take(self.place)
+        self.share_place = self.share_base[:, :n] + (self.entry & 3)
+        self.share = self.shares.take(self.share_place)
+        self.named = self.entry >> 2
+        second = self.share[1]
+        first = self.share[0] * ((1 << _SHARE_BITS) - second) >> _SHARE_BITS
+        # Where both name the same id, their shares add up.
+        same = self.named[0] == self.named[1]
+        return self.named, np.stack([np.where(same, 0, first), np.where(same, first + second, second)])
+
+    def learn(self, followed: np.ndarray) -> None:
+        right = self.named == followed
+        self.shares[self.share_place] = self.share + ((np.where(right, _GREATEST_SHARE, _LEAST_SHARE) - self.share) >> 4)
+        self.entries[self.place] = np.where(right, self.entry + ((self.entry & 3) < 3), (followed << 2) + 1)
+        n, one = len(followed), followed.astype(np.uint32) * np.uint32(0x9E3779B1)
+        # The id before this one is still in the context of order 1.
+        self.contexts[1, :n] = (one ^ (self.contexts[0, :n] >> np.uint32(7))) * np.uint32(0x85EBCA6B)
+        self.contexts[0, :n] = one
+
+
+def _code(sizes: np.ndarray, order0: Frequencies, ids: np.ndarray, data: np.ndarray, writing: bool) -> np.ndarray:
+    """Code blocks side by side, one id of each at a time, and return how many words each took.
+
+    Row by row, ``ids`` is turned into ``data`` or the other way round.  Only
+    the last block may be shorter than the others.
+
+    A block's bytes are a number in [low, low + span).  Each step narrows that
+    range to the part that belongs to the id.  A span below 2**32 is cut where
+    the upper word would change, and that word is moved out.
     """
-    lanes = len(turns)
-    mixer, at, position = _Mixer(lanes), np.zeros(lanes, np.int64), np.zeros(lanes, np.int64)
-    low, high = np.zeros(lanes, np.int64), np.full(lanes, 0xFFFFFFFF, np.int64)
-    last = np.zeros(lanes, np.uint32)
-    node, contexts = np.ones(lanes, np.uint32), np.zeros((3, lanes), np.uint32)
-    value, code, left = (np.zeros(lanes, np.int64) for _ in range(3))
-    if writing:
-        code[:], left[:] = tree.codes[ids[:, 0]], tree.lengths[ids[:, 0]]
-    else:
-        value[:] = (data[:, :4].astype(np.int64) << np.array([24, 16, 8, 0])).sum(axis=1)
-        at += 4
-    going = np.searchsorted(-turns, -np.arange(turns[0]), side="left")
-    for n in going:
-        probability = mixer.predict(contexts[:, :n], node[:n])
-        lo, hi = low[:n], high[:n]
-        middle = lo + ((hi - lo) * probability >> 16)
+    lanes = len(sizes)
+    followers, at = _Followers(lanes), np.zeros(lanes, np.int64)
+    lows, spans = np.zeros(lanes, np.uint64), np.full(lanes, 2**64 - 1, np.uint64)
+    if not writing:
+        values = data[:, 0].astype(np.uint64) << _WORD | data[:, 1]
+        at += 2
+    for step in range(int(sizes[0])):
+        n = lanes if step < sizes[-1] else lanes - 1
+        low, span = lows[:n], spans[:n]
+        named, (first, second) = followers.predict(n)
+        unit = span >> np.uint64(_SHARE_BITS)
         if writing:
-            left[:n] -= 1
-            turn = ((code[:n] >> left[:n]) & 1).astype(np.int32)
-            right = turn != 0
+            symbol = ids[:n, step] + 1
+            by_second = symbol == named[1]
+            by_first = (symbol == named[0]) & ~by_second
         else:
-            right = value[:n] <= middle
-            turn = right.astype(np.int32)
-        np.copyto(hi, middle, where=right)
-        np.copyto(lo, middle + 1, where=~right)
-        mixer.learn(turn)
-        while len(same := np.flatnonzero((lo ^ hi) < 1 << 24)):
-            top = hi[same]
-            if writing:
-                data[same, at[same]] = top >> 24
-            else:
-                value[same] = ((value[same] << 8) & 0xFFFFFFFF) | data[same, at[same]]
-            at[same] += 1
-            lo[same] = (lo[same] << 8) & 0xFFFFFFFF
-            hi[same] = ((top << 8) & 0xFFFFFFFF) | 255
-        following = tree.children.take(2 * node[:n] + turn)
-        node[:n] = following
-        if len(done := np.flatnonzero(following < 0)):
-            symbol = -1 - following[done]
-            if not writing:
-                ids[done, position[done]] = symbol
-            position[done] += 1
-            one, two = symbol.astype(np.uint32) + np.uint32(1), last[done]
-            last[done], node[done] = one, 1
-            contexts[1, done] = one * np.uint32(0x2F0B4C47)
-            contexts[2, done] = (one * np.uint32(0x1E35A7BD) + two) * np.uint32(0x85EBCA6B)
-            if writing:
-                following_id = ids[done, position[done]]
-                code[done], left[done] = tree.codes[following_id], tree.lengths[following_id]
+            part = np.minimum((values[:n] - low) // unit, (1 << _SHARE_BITS) - 1).astype(np.int32)
+            by_second = part < second
+            by_first = (part < first + second) & ~by_second
+            symbol = np.where(by_second, named[1], named[0])
+        start = np.where(by_second, 0, np.where(by_first, second, first + second))
+        width = np.where(by_second, second, np.where(by_first, first, (1 << _SHARE_BITS) - first - second))
+        low += unit * start.astype(np.uint64)
+        span[:] = unit * width.astype(np.uint64)
+
+        rest = np.flatnonzero(~(by_first | by_second))
+        unit = span[rest] // order0.total
+        if not writing:
+            place = np.minimum((values[rest] - low[rest]) // unit, order0.total - np.uint64(1))
+            symbol[rest] = order0.id_at[place.astype(np.int64)] + 1
+        found = symbol[rest] - 1
+        low[rest] += unit * order0.starts[found]
+        span[rest] = unit * order0.widths[found]
+
+        small = np.flatnonzero(span < _WORD_SIZE)
+        bottom = low[small]
+        span[small] = np.minimum(span[small], _WORD_SIZE - (bottom & _LOW_WORD)) << _WORD
+        low[small] = bottom << _WORD
+        if writing:
+            data[small, at[small]] = bottom >> _WORD
+        else:
+            values[small] = values[small] << _WORD | data[small, at[small]]
+            ids[:n, step] = symbol - 1
+        at[small] += 1
+        followers.learn(symbol)
     if writing:
-        for i in range(4):
-            data[np.arange(lanes), at + i] = high >> (24 - 8 * i) & 255
-        at += 4
+        # One more word is enough to name a number in the range; what follows counts as 0.
+        data[np.arange(lanes), at] = (lows + _LOW_WORD) >> _WORD
+        at += 1
     return at
 
 
-def _encode_blocks(blocks: list[np.ndarray], tree: Tree) -> list[tuple[int, bytes]]:
-    """The number of turns and the bytes of each block."""
-    turns = np.array([int(tree.lengths[b].sum()) for b in blocks])
-    order = np.argsort(-turns, kind="stable")
-    ids = np.zeros((len(blocks), max(map(len, blocks)) + 1), np.int32)
-    for row, i in enumerate(order):
-        ids[row, :len(blocks[i])] = blocks[i]
-    # A turn costs 11 bits at most, as probabilities keep clear of 0 and 1.
-    data = np.zeros((len(blocks), int(turns.max()) * 11 // 8 + 16), np.uint8)
-    ends = _code(turns[order], tree, ids, data, writing=True)
-    coded: list[tuple[int, bytes]] = [(0, b"")] * len(blocks)
-    for row, i in enumerate(order):
-        coded[i] = int(turns[i]), data[row, :ends[row]].tobytes()
-    return coded
-
-
-def _decode_blocks(contents: list[bytes], turns: np.ndarray, sizes: np.ndarray, tree: Tree) -> list[np.ndarray]:
-    order = np.argsort(-turns, kind="stable")
-    data = np.zeros((len(contents), max(map(len, contents)) + 8), np.uint8)
-    for row, i in enumerate(order):
-        data[row, :len(contents[i])] = np.frombuffer(contents[i], np.uint8)
-    ids = np.zeros((len(contents), int(sizes.max()) + 1), np.int32)
-    _code(turns[order], tree, ids, data, writing=False)
-    found = [np.empty(0, np.int32)] * len(contents)
-    for row, i in enumerate(order):
-        found[i] = ids[row, :sizes[i]]
-    return found
+def _encode_blocks(ids: np.ndarray, sizes: np.ndarray, order0: Frequencies) -> list[bytes]:
+    rows = np.zeros((len(sizes), int(sizes[0])), np.int32)
+    rows.ravel()[:len(ids)] = ids
+    # No step moves out more than one word.
+    data = np.zeros((len(sizes), int(sizes[0]) + 1), "<u4")
+    ends = _code(sizes, order0, rows, data, writing=True)
+    return [row[:end].tobytes() for row, end in zip(data, ends)]
+
+
+def _decode_blocks(contents: list[bytes], sizes: np.ndarray, order0: Frequencies) -> list[np.ndarray]:
+    data = np.zeros((len(contents), int(sizes[0]) + 3), "<u4")
+    for row, content in zip(data, contents):
+        row[:len(content) // 4] = np.frombuffer(content, "<u4")
+    ids = np.zeros((len(contents), int(sizes[0])), np.int32)
+    _code(sizes, order0, ids, data, writing=False)
+    return [row[:size] for row, size in zip(ids, sizes)]
 
 
 def encode(ids: np.ndarray, block_ids: int = BLOCK_IDS) -> bytes:
-    """Code a batch of ids from 0 to 65535; an empty batch is a header alone."""
+    """Code a batch of ids from 0 to 2**20 - 1; an empty batch is a header alone."""
     ids = np.asarray(ids, np.int64)
     if not len(ids):
         return _HEADER.pack(MAGIC, 0, block_ids, 0)
-    lengths = code_lengths(np.bincount(ids))
-    if lengths.max() > _MAX_CODE:
-        raise ValueError("too many ids in one batch")
-    tree, table = Tree(lengths), zlib.compress(lengths.tobytes())
-    blocks = [ids[i:i + block_ids] for i in range(0, len(ids), block_ids)]
-    coded = [c for i in range(0, len(blocks), _LANES) for c in _encode_blocks(blocks[i:i + _LANES], tree)]
-    index = np.array([(len(c), turns, zlib.crc32(b.astype("<u4").tobytes())) for (turns, c), b in zip(coded, blocks)], "<u4")
-    return b"".join([_HEADER.pack(MAGIC, len(ids), block_ids, len(table)), table, index.tobytes(), *(c for _, c in coded)])
+    levels = frequency_levels(np.bincount(ids))
+    order0, table = Frequencies(levels), zlib.compress(levels.tobytes())
+    starts = np.arange(0, len(ids), block_ids)
+    sizes = np.minimum(block_ids, len(ids) - starts)
+    coded = [c for i in range(0, len(starts), _LANES)
+             for c in _encode_blocks(ids[starts[i]:starts[i] + _LANES * block_ids], sizes[i:i + _LANES], order0)]
+    plain = ids.astype("<u4")
+    index = np.array([(len(c), zlib.crc32(plain[s:s + block_ids].tobytes())) for c, s in zip(coded, starts)], "<u4")
+    return b"".join([_HEADER.pack(MAGIC, len(ids), block_ids, len(table)), table, index.tobytes(), *coded])
 
 
 def decode(content: bytes, wanted: Iterable[int] | None = None) -> np.ndarray:
@@ -235,18 +205,17 @@ def decode(content: bytes, wanted: Iterable[int] | None = None) -> np.ndarray:
     if not count:
         return np.empty(0, np.int64)
     at = _HEADER.size
-    tree = Tree(np.frombuffer(zlib.decompress(content[at:at + table]), np.uint8))
+    order0 = Frequencies(np.frombuffer(zlib.decompress(content[at:at + table]), np.uint8))
     blocks = -(-count // block_ids)
-    index = np.frombuffer(content, "<u4", 3 * blocks, at + table).reshape(blocks, 3).astype(np.int64)
-    ends = at + table + 12 * blocks + np.cumsum(index[:, 0])
+    index = np.frombuffer(content, "<u4", 2 * blocks, at + table).reshape(blocks, 2).astype(np.int64)
+    ends = at + table + index.nbytes // 2 + np.cumsum(index[:, 0])
     chosen = np.arange(blocks) if wanted is None else np.array(sorted(wanted), np.int64)
     sizes = np.minimum(block_ids, count - chosen * block_ids)
     found = []
     for i in range(0, len(chosen), _LANES):
         part = chosen[i:i + _LANES]
-        found += _decode_blocks([content[ends[b] - index[b, 0]:ends[b]] for b in part],
-                                index[part, 1], sizes[i:i + _LANES], tree)
+        found += _decode_blocks([content[ends[b] - index[b, 0]:ends[b]] for b in part], sizes[i:i + _LANES], order0)
     for block, ids in zip(chosen, found):
-        if zlib.crc32(ids.astype("<u4").tobytes()) != index[block, 2]:
+        if zlib.crc32(ids.astype("<u4").tobytes()) != index[block, 1]:
             raise ValueError(f"block {block} is damaged")
     return np.concatenate(found)

@@ -25,7 +25,8 @@ from comove.session import new_run_path
 END_ID = 2
 # A batch closes once its texts have this many characters, which bounds a task's memory.
 BATCH_CHARS = 3_000_000
-_KNOWN_WORDS = 200_000
+# Words whose ids are kept for the next batches, about 80 MB.
+_KNOWN_WORDS = 400_000
 
 
 def default_tokenizer() -> str:
@@ -36,8 +37,9 @@ def default_tokenizer() -> str:
 class Encoder:
     """A tokenizer that encodes each distinct word of a batch once.
 
-    The vocabulary's rules never look across a space, so a text's ids are
-    those of its parts between spaces, in order.
+    This takes a vocabulary whose rules never look across a space, so that a
+    text's ids are those of its parts between spaces, in order.  Any other
+    vocabulary is refused with a ValueError.
     """
 
     def __init__(self, definition: str):
@@ -46,6 +48,10 @@ class Encoder:
 
         self.tokenizer = Tokenizer.from_str(definition)
         self.known: dict[str, bytes] = {}
+        ids = lambda text: self.tokenizer.encode(text, add_special_tokens=False).ids
+        for text in ("to be or not", "to  be", " to", "to ", "1 2 . , !"):
+            if ids(text) != list(chain.from_iterable(map(ids, text.split(" ")))):
+                raise ValueError(f"the vocabulary reads {text!r} differently from its words")
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """All ids, each text's followed by END_ID, and the number of ids per text."""
@@ -54,12 +60,12 @@ class Encoder:
         flat = np.empty(sum(map(len, words)) + len(words), dtype=object)
         flat[:] = list(chain.from_iterable(chain(w, (None,)) for w in words))
         place, distinct = pd.factorize(flat, use_na_sentinel=True)
-        if len(self.known) > _KNOWN_WORDS:
-            self.known.clear()
         new = [w for w in distinct if w not in self.known]
         for word, found in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False)):
             self.known[word] = np.array(found.ids, np.int32).tobytes()
         listed = [*(self.known[w] for w in distinct), np.int32(END_ID).tobytes()]
+        if len(self.known) > _KNOWN_WORDS:
+            self.known = dict(zip(distinct, listed))
         sizes = np.array([len(i) for i in listed]) // 4
         ids = np.frombuffer(b"".join(listed), np.int32)
         # The sentinel -1 picks the last entry, the end of a text.
@@ -77,10 +83,12 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer: str, order: list[str |
 
     A null text is empty and leaves only END_ID; repeated rows are all written.
     ``order`` should tell rows apart, or equal ones follow each other arbitrarily.
+    The vocabulary must be one that Encoder takes.
     """
     spark = docs.sparkSession
     with open(tokenizer, encoding="utf-8") as file:
         definition = file.read()
+    Encoder(definition)
     shared = spark.sparkContext.broadcast(definition)
 
     def coded(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
