@@ -4,17 +4,21 @@ Documents are cut into overlapping passages, weighted by TF-IDF.  A randomised
 singular value decomposition of the passages gives a latent space in which
 words that occur together are close; passages near a benchmark item there are
 candidates.  A candidate holds the item when enough of the item's words follow
-in the same order, or fewer words but also the answer, its last sentence.
+in the same order, or fewer words but also the answer: its last sentence, or
+the last words of an item that is a single sentence.
 
-The benchmark is small and travels to every task; documents are read once and
-kept as numbers of benchmark words, which is all that the later steps need.
+Documents are read once and kept as numbers of benchmark words, which is all
+that the later steps need.  Items are searched block by block, so a task holds
+the latent space of one block however long the benchmark is.
 """
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -34,6 +38,8 @@ EXTRA_DIRECTIONS = 32
 MIN_COSINE = 0.4
 # Shares of an item's word weight found in order: enough alone, and enough together with the answer.
 SURE_SHARE, PARAPHRASE_SHARE = 0.8, 0.6
+# The last words of an item of one sentence, as a share of them all, that serve as its answer.
+ANSWER_PART = 0.25
 # Share of an item's weight whose terms, the rarest, decide which passages are looked at.
 RARE_PART = 0.6
 
@@ -69,7 +75,10 @@ def benchmark_items(benchmark: DataFrame, key: str, text: str) -> tuple[list[Ite
     for item_id, content in sorted(map(tuple, rows.collect())):
         number = lambda t: np.array([numbers.setdefault(w, len(numbers) + 1) for w in words(t)], np.int32)
         if len(terms := number(content)):
-            items.append(Item(item_id, terms, number(_SENTENCE_END.split(content.strip())[-1])))
+            answer = number(_SENTENCE_END.split(content.strip())[-1])
+            if len(answer) in (0, len(terms)):
+                answer = terms[-math.ceil(ANSWER_PART * len(terms)):]
+            items.append(Item(item_id, terms, answer))
     return items, numbers
 
 
@@ -244,14 +253,17 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, key: str = "doc_
         return docs.sparkSession.createDataFrame([], schema).withColumnRenamed("key", key)
     numbered = stored(docs.select(F.col(key).alias("key"), numbered_terms(F.col(text)).alias("terms")), "benchmark_terms")
     weights = term_weights(numbered, len(numbers))
-    blocks = [latent_block(numbered, items[i:i + BLOCK_ITEMS], weights) for i in range(0, len(items), BLOCK_ITEMS)]
 
-    def found(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            hits = [(batch["key"].iloc[row], *hit) for block in blocks for row, *hit in search(batch["terms"], block, weights)]
-            yield pd.DataFrame(hits, columns=["key", "item_id", "share", "first_word"])
+    def found_in(block: Block) -> DataFrame:
+        def found(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for batch in batches:
+                hits = [(batch["key"].iloc[row], *hit) for row, *hit in search(batch["terms"], block, weights)]
+                yield pd.DataFrame(hits, columns=["key", "item_id", "share", "first_word"])
+
+        return stored(numbered.mapInPandas(found, schema), "benchmark_hits")
 
-    return numbered.mapInPandas(found, schema).withColumnRenamed("key", key)
+    hits = [found_in(latent_block(numbered, items[i:i + BLOCK_ITEMS], weights)) for i in range(0, len(items), BLOCK_ITEMS)]
+    return reduce(DataFrame.unionByName, hits).withColumnRenamed("key", key)
 
 
 def find_contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:

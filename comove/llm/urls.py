@@ -68,20 +68,57 @@ def place_rule(verdict: str, place: str) -> Rule:
     return Rule(place, verdict, regex, tuple(_TOKEN.findall(_ascii_lower(whole))), (1, len(place)), True)
 
 
-def pattern_rule(pattern: str) -> Rule:
-    """A rule in wildcard form; exceptions (``@@``) outrank blocks."""
+def pattern_rule(pattern: str, separator: str = "[^a-z0-9%]") -> Rule:
+    """A rule in wildcard form; exceptions (``@@``) outrank blocks.
+
+    ``||`` at the start ties it to a host and its subdomains, ``|`` to the
+    start or the end of the url, which is host and path without a scheme.
+    """
     allow = pattern.startswith("@@")
-    body = _ascii_lower(pattern[2:] if allow else pattern)
-    regex = "".join({"*": ".*", "^": r"(?:[^a-z0-9%]|^|\Z)"}.get(c, re.escape(c)) for c in body)
+    body = re.sub(r"\A\|https?://", "|", _ascii_lower(pattern[2:] if allow else pattern))
+    text, start, end = body, "(?s:.*?)", ""
+    if text.startswith("||"):
+        text, start = text[2:], r"(?:[^/]*\.)?"
+    elif text.startswith("|"):
+        text, start = text[1:], ""
+    if text.endswith("|"):
+        text, end = text[:-1], r"\Z"
+    regex = "".join({"*": ".*", "^": rf"(?:{separator}|^|\Z)"}.get(c, re.escape(c)) for c in text)
     # Only tokens with a fixed character on both sides are whole tokens of every matching url.
     tokens = re.findall(r"(?<=[^a-z0-9*])[a-z0-9]+(?=[^a-z0-9*])", body)
-    return Rule(pattern, "allow" if allow else "block", f"(?s:.*?){regex}", tuple(tokens), (0, int(allow)), False)
+    return Rule(pattern, "allow" if allow else "block", start + regex + end, tuple(tokens), (0, int(allow)), False)
+
+
+def filter_list_rule(line: str) -> Rule | None:
+    """The rule in a line of a filter list as ad blockers use them, or None if it judges no whole pages.
+
+    Such are comments, headers, rules that hide parts of a page (``##``), rules
+    whose options after ``$`` do not name ``document`` or ``all``, and regular
+    expressions.
+    """
+    pattern, dollar, options = line.strip().partition("$")
+    other = not pattern or pattern[0] in "![" or re.search("#[@?$%]*#", line) or re.fullmatch("(@@)?/.*/", pattern)
+    if other or (dollar and not {"document", "all"} & set(options.split(","))):
+        return None
+    return pattern_rule(pattern, separator="[^a-z0-9_.%-]")
+
+
+def read_filter_list(spark: SparkSession, path: str) -> list[Rule]:
+    """The rules of one or more text files with a filter list, for use beside those of ``compile_rules``."""
+    lines = spark.read.text(path).distinct()
+    _check_length(lines.agg(F.sum(F.char_length("value"))).first()[0] or 0)
+    found = (filter_list_rule(r.value) for r in lines.orderBy("value").collect())
+    return [rule for rule in found if rule]
+
+
+def _check_length(chars: int) -> None:
+    if chars > MAX_RULE_CHARS:
+        raise ValueError(f"rules of {chars} characters exceed {MAX_RULE_CHARS}; apply them in several lists")
 
 
 def compile_rules(places: Iterable[tuple[str, str]] = PLACES, patterns: Iterable[str] = PATTERNS) -> list[Rule]:
     rules = [place_rule(*p) for p in places] + [pattern_rule(p) for p in patterns]
-    if (length := sum(len(r.regex) for r in rules)) > MAX_RULE_CHARS:
-        raise ValueError(f"rules of {length} characters exceed {MAX_RULE_CHARS}; apply them in several lists")
+    _check_length(sum(len(r.regex) for r in rules))
     return rules
 
 
@@ -98,7 +135,7 @@ class RuleIndex:
         """Name of the winning place rule, verdict, and the winning pattern."""
         # Place rules read host and path apart; a newline cannot be mistaken for either's end.
         url = f"{host}\n{path}"
-        lower = _ascii_lower(url)
+        lower = _ascii_lower(host + path)
         fits = [rule for token in {"", *_TOKEN.findall(lower)} for rule, regex in self.by_token.get(token, ())
                 if regex.match(url if rule.is_place else lower)]
         if not fits:
@@ -147,6 +184,7 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule], key: str = "page_id", ur
     return urls.withColumn("_judged", judged("host", "path")).select(key, "host", "path", "_judged.*")
 
 
-def judge_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge the url of every crawled page."""
-    return judge_urls(read(spark, data_dir, "pages"), compile_rules())
+def judge_pages(spark: SparkSession, data_dir: str, filter_list: str | None = None) -> DataFrame:
+    """Judge the url of every crawled page, also by the filter list at a path if one is given."""
+    rules = compile_rules() + (read_filter_list(spark, filter_list) if filter_list else [])
+    return judge_urls(read(spark, data_dir, "pages"), rules)

@@ -50,6 +50,37 @@ def test_token_index_finds_what_all_rules_find():
         assert index.judge(host, path) == every.judge(host, path)
 
 
+@pytest.mark.parametrize("line, fitting, other", [
+    ("||ads.example^", ["ads.example/", "a.ads.example/x", "ads.example"], ["ads.example.org/", "bads.example/", "x.org/ads.example"]),
+    ("||x.org/promo/", ["www.x.org/promo/1"], ["x.org/a/promo/"]),
+    ("|https://x.org/a", ["x.org/ab"], ["www.x.org/a"]),
+    (".exe|", ["x.org/setup.exe"], ["x.org/setup.exe/about"]),
+    ("/banner/*/img^", ["x.org/banner/7/img", "x.org/banner/a/b/img/1"], ["x.org/banner/img", "x.org/banner/7/img_1"]),
+    ("||whole.org^$document", ["whole.org/"], ["part.org/"]),
+])
+def test_filter_list_lines(line, fitting, other):
+    index = urls.RuleIndex([urls.filter_list_rule(line)], {})
+    judged = lambda url: index.judge(*re.fullmatch("([^/]*)(.*)", url).groups())[1]
+    assert [judged(u) for u in fitting + other] == ["block"] * len(fitting) + ["allow"] * len(other)
+
+
+def test_filter_list_file_judges_pages(spark, scratch):
+    lines = ["! comment", "[Adblock Plus 2.0]", "", "x.org##.banner", "||part.org^$third-party", "/ads[0-9]/",
+             "||x.org^", "||x.org^", "@@||good.x.org^"]
+    spark.createDataFrame([(line,) for line in lines], "value string").coalesce(1).write.text(f"{scratch}/list")
+    pages = [(1, "https://x.org/1"), (2, "https://good.x.org/1"), (3, "https://part.net/"), (4, "https://b.x.org/es/")]
+    spark.createDataFrame(pages, "page_id long, url string").write.parquet(f"{scratch}/pages.parquet")
+    assert [r.name for r in urls.read_filter_list(spark, f"{scratch}/list")] == ["@@||good.x.org^", "||x.org^"]
+    # A place rule goes before all patterns: org/ allows every page of x.org.
+    found = urls.judge_pages(spark, scratch, f"{scratch}/list").collect()
+    assert {r.page_id: (r.verdict, r.rule) for r in found} == {
+        1: ("allow", "org/"), 2: ("allow", "org/"), 3: ("allow", None), 4: ("allow", "org/")}
+    rules = urls.read_filter_list(spark, f"{scratch}/list")
+    found = urls.judge_urls(corpus.read(spark, scratch, "pages"), rules).collect()
+    assert {r.page_id: (r.verdict, r.pattern) for r in found} == {
+        1: ("block", "||x.org^"), 2: ("allow", "@@||good.x.org^"), 3: ("allow", None), 4: ("block", "||x.org^")}
+
+
 # ------------------------------------------------------------------ joins with copies
 
 @pytest.mark.parametrize("how", ["inner", "left"])
@@ -283,6 +314,24 @@ def test_benchmark_items_are_found_and_clean_texts_left(spark):
     assert decontamination.find_benchmark_items(docs_of(spark, texts), benchmark.limit(0)).count() == 0
 
 
+def test_paraphrased_items_of_one_sentence_are_found_by_their_last_words(spark):
+    draw = random.Random(16)
+    plain = lambda n: " ".join(draw.choices([f"word{i}" for i in range(400)], k=n))
+    item = "Seven lanterns guard the northern gate of Velmora while the river Quenth freezes below"
+    paraphrase = item.replace("guard", "watch").replace("northern", "upper").replace("while", "as")
+    end_changed = item.replace("Quenth freezes below", "slowly turns hard")
+    texts = [f"{plain(50)} {paraphrase} {plain(30)}", f"{plain(50)} {end_changed} {plain(30)}", *[plain(100) for _ in range(20)]]
+    found = decontamination.find_benchmark_items(docs_of(spark, texts), spark.createDataFrame([(1, item)], "item_id long, text string"))
+    assert [r.doc_id for r in found.collect()] == [0]
+
+
+def test_benchmark_searched_in_several_blocks(spark, small_dir, monkeypatch):
+    found = lambda: sorted((r.doc_id, r.item_id) for r in decontamination.find_contaminated_documents(spark, small_dir).collect())
+    whole = found()
+    monkeypatch.setattr(decontamination, "BLOCK_ITEMS", 50)
+    assert whole and found() == whole
+
+
 def test_in_order_share_is_a_weighted_subsequence():
     weights = np.array([0, 1, 2, 3], np.float32)
     assert decontamination.in_order_share(np.array([1, 2, 3]), np.array([3, 1, 0, 3]), weights) == pytest.approx(4 / 6)
