@@ -27,6 +27,8 @@ END_ID = 2
 BATCH_CHARS = 3_000_000
 # Words whose ids are kept for the next batches, about 80 MB.
 _KNOWN_WORDS = 400_000
+# New words are encoded this many at a time, with line feeds between them.
+_JOINED_WORDS = 256
 
 
 def default_tokenizer() -> str:
@@ -44,7 +46,7 @@ class Encoder:
 
     def __init__(self, definition: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        from tokenizers import Tokenizer
+        from tokenizers import AddedToken, Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
         self.known: dict[str, bytes] = {}
@@ -52,6 +54,20 @@ class Encoder:
         for text in ("to be or not", "to  be", " to", "to ", "1 2 . , !"):
             if ids(text) != list(chain.from_iterable(map(ids, text.split(" ")))):
                 raise ValueError(f"the vocabulary reads {text!r} differently from its words")
+        # Words hold no line feed, so as a token of its own it shows where each of several joined words ends.
+        self.tokenizer.add_special_tokens([AddedToken("\n", normalized=False, special=True)])
+        self.word_end = self.tokenizer.token_to_id("\n")
+
+    def encode_words(self, words: list[str]) -> Iterator[bytes]:
+        """The ids of each word, as little-endian int32."""
+        joined = ["\n".join([*words[i:i + _JOINED_WORDS], ""]) for i in range(0, len(words), _JOINED_WORDS)]
+        for found in self.tokenizer.encode_batch_fast(joined, add_special_tokens=False):
+            ids = np.array(found.ids, np.int32)
+            ends = 4 * np.flatnonzero(ids == self.word_end)
+            content, start = ids.tobytes(), 0
+            for end in ends.tolist():
+                yield content[start:end]
+                start = end + 4
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """All ids, each text's followed by END_ID, and the number of ids per text."""
@@ -61,8 +77,7 @@ class Encoder:
         flat[:] = list(chain.from_iterable(chain(w, (None,)) for w in words))
         place, distinct = pd.factorize(flat, use_na_sentinel=True)
         new = [w for w in distinct if w not in self.known]
-        for word, found in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False)):
-            self.known[word] = np.array(found.ids, np.int32).tobytes()
+        self.known.update(zip(new, self.encode_words(new)))
         listed = [*(self.known[w] for w in distinct), np.int32(END_ID).tobytes()]
         if len(self.known) > _KNOWN_WORDS:
             self.known = dict(zip(distinct, listed))

@@ -411,6 +411,20 @@ def test_blocks_are_read_alone_and_damage_is_noticed():
         token_coding.decode(bytes(damaged))
 
 
+def test_joined_words_get_the_ids_of_single_words():
+    from tokenizers import Tokenizer
+
+    with open(token_files.default_tokenizer(), encoding="utf-8") as file:
+        definition = file.read()
+    draw = random.Random(17)
+    # Made-up words, special marks and white space other than blanks among them.
+    pieces = ["a", "'s", "É", "e\u0301", "7", "<|endoftext|>", "\t", "\r", "\u2028", "!?", "\u0130", "中", "\0"]
+    words = ["", *{"".join(draw.choices(pieces, k=draw.randint(1, 5))) for _ in range(2000)}]
+    single = [e.ids for e in Tokenizer.from_str(definition).encode_batch(words, add_special_tokens=False)]
+    joined = token_files.Encoder(definition).encode_words(words)
+    assert [np.frombuffer(i, np.int32).tolist() for i in joined] == single
+
+
 def test_token_files_hold_what_the_tokenizer_gives(spark, odd_docs, scratch):
     from tokenizers import Tokenizer
 
