@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from comove.functions.exprs import normalize_symbol
@@ -211,6 +211,10 @@ def publish_with_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --------------------------------------------------------------------------- resumable build
 
+# A batch takes some seconds whatever its size, so a large build has larger batches, not more of them.
+_MOST_BATCHES = 20
+
+
 def _materialized(spark: SparkSession, base: str, name: str, build) -> DataFrame:
     """The committed copy of ``name`` below ``base``, writing it on first use."""
     path = store.latest_path(spark, f"{base}/{name}")
@@ -219,6 +223,16 @@ def _materialized(spark: SparkSession, base: str, name: str, build) -> DataFrame
     return spark.read.parquet(path)
 
 
+def _in_range(first, last) -> Column:
+    """Whether a bar's instrument lies between two (exchange, symbol) places, both included.
+
+    Spelt out by column, as only that reaches the scan.
+    """
+    exchange, symbol = F.col("exchange_code"), F.col("symbol")
+    return (((exchange > first[0]) | ((exchange == first[0]) & (symbol >= first[1])))
+            & ((exchange < last[0]) | ((exchange == last[0]) & (symbol <= last[1]))))
+
+
 def resume_feature_build(spark: SparkSession, data_dir: str, batch_size: int = 50,
                          run_dir: str | None = None) -> DataFrame:
     """Build the feature table in batches of pairings, resuming after a stop.
@@ -229,9 +243,11 @@ def resume_feature_build(spark: SparkSession, data_dir: str, batch_size: int = 5
     committed folder per finished batch holding its feature rows and the ids
     of its pairings.  A batch becomes visible only when its commit record is
     appended, after both folders are complete; on restart, pairings listed
-    by committed batches are skipped.  A batch holds pairings of neighbouring
-    instruments, whose bars lie together in the stored copy, and reads only
-    those.  The result is the union of committed batches.
+    by committed batches are skipped.  A batch holds ``batch_size`` pairings, or
+    more where that would give more than ``_MOST_BATCHES`` batches.  They are
+    pairings of neighbouring instruments, whose bars lie together in the stored
+    copy, and a batch reads only those.  The result is the union of committed
+    batches.
     """
     base = run_dir or store.state_folder(
         spark, input_state_path(spark, "resume_feature_build", data_dir),
@@ -251,21 +267,21 @@ def resume_feature_build(spark: SparkSession, data_dir: str, batch_size: int = 5
         finished = spark.read.parquet(*[f"{p}/pairs" for p in done_paths])
         remaining = pairings.join(finished, "pair_id", "left_anti")
     n_remaining = remaining.count()
-    n_batches = max(1, -(-n_remaining // batch_size)) if n_remaining else 0
+    n_batches = min(-(-n_remaining // batch_size), _MOST_BATCHES)
     if n_batches:
         remaining = store.stored(remaining.withColumn("_symbol", normalize_symbol("symbol"))
                                  .repartitionByRange(n_batches, "exchange_code", "_symbol", "pair_id")
                                  .withColumn("_batch", F.spark_partition_id()), "pairing_batches")
     for b in range(n_batches):
         batch = remaining.where(F.col("_batch") == b)
-        # At most one instrument per pairing of the batch; as literals they reach the scan.
-        instruments = batch.select("exchange_code", "_symbol").distinct().collect()
-        if not instruments:
+        place = F.when(F.col("exchange_code").isNotNull() & F.col("_symbol").isNotNull(), F.struct("exchange_code", "_symbol"))
+        n_pairings, first, last = batch.agg(F.count("*"), F.min(place), F.max(place)).first()
+        if not n_pairings:
             continue
-        exchanges, symbols = (sorted({r[i] for r in instruments if r[i] is not None}) for i in (0, 1))
-        own_bars = bars.where(F.col("exchange_code").isin(exchanges) & F.col("symbol").isin(symbols))
+        own_bars = bars.where(_in_range(first, last) if first else F.lit(False))
+        own_readings = readings.join(batch.select("series_id").distinct(), "series_id", "left_semi")
         path = f"{batches}/b={store.new_version()}"
-        feat.feature_table(batch, readings, own_bars).write.parquet(f"{path}/features")
+        feat.feature_table(batch, own_readings, own_bars).write.parquet(f"{path}/features")
         batch.select("pair_id").write.parquet(f"{path}/pairs")
         store.commit(spark, batches, path, label="batch")
     paths = committed_paths()

@@ -149,6 +149,15 @@ def test_resume_after_stop_equals_full_build(spark, small_dir, scratch, monkeypa
     assert _rows(final) == _rows(expected.select(*final.columns))
 
 
+def test_many_pairings_make_larger_batches_not_more(spark, small_dir, scratch, monkeypatch):
+    calls, plain = [], feature_jobs.feat.feature_table
+    expected = _rows(feature_jobs.features(spark, small_dir))
+    monkeypatch.setattr(feature_jobs, "_MOST_BATCHES", 2)
+    monkeypatch.setattr(feature_jobs.feat, "feature_table", lambda *args, **kwargs: (calls.append(args), plain(*args, **kwargs))[1])
+    final = feature_jobs.resume_feature_build(spark, small_dir, batch_size=1, run_dir=os.path.join(scratch, "run"))
+    assert _rows(final) == expected and len(calls) == 2
+
+
 def test_one_day_rewrites_one_year_and_removed_rows_stay_removed(spark, small_dir, scratch):
     raw = read_table(spark, small_dir, "daily_bars")
     bars, months = os.path.join(scratch, "bars"), os.path.join(scratch, "months")
