@@ -6,8 +6,10 @@ import datetime as dt
 import itertools
 import math
 import random
+import tracemalloc
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -208,3 +210,16 @@ def test_no_readings_have_no_alerts_and_no_latest_month(spark, tmp_path):
     spark.createDataFrame([], SCHEMAS["indicator_readings"]).write.parquet(f"{tmp_path}/in")
     assert silence.run_silence_alerts(spark, f"{tmp_path}/in", f"{tmp_path}/a").count() == 0
     assert series_latest.run_series_latest(spark, f"{tmp_path}/in", f"{tmp_path}/b").count() == 0
+
+
+def test_two_full_blocks_are_compared_in_bounded_memory():
+    draw, size, months = np.random.default_rng(5), market._BLOCK_INSTRUMENTS, np.arange(100)
+    values = [*draw.normal(size=(size, 100))] * 2
+    rows = pd.DataFrame({"exchange_code": ["A"] * size + ["B"] * size, "symbol": [f"I{i}" for i in range(size)] * 2,
+                         "months": [months] * 2 * size, "values": values, "asks": [True] * size + [False] * size})
+    tracemalloc.start()
+    found = market.best_matches(rows, 1, 36)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert (found["symbol"] == found["other_symbol"]).all() and len(found) == size
+    assert peak < 100e6
