@@ -158,6 +158,16 @@ def test_many_pairings_make_larger_batches_not_more(spark, small_dir, scratch, m
     assert _rows(final) == expected and len(calls) == 2
 
 
+def test_a_batch_reads_only_the_years_it_touches(spark, small_dir, scratch, monkeypatch):
+    raw = read_table(spark, small_dir, "daily_bars")
+    bars, months, read = os.path.join(scratch, "bars"), os.path.join(scratch, "months"), []
+    bar_jobs.merge_monthly_batch(raw, bars, months)
+    plain, day = bar_jobs.rs.aggregate_bars, raw.agg(F.max("trade_date")).first()[0]
+    monkeypatch.setattr(bar_jobs.rs, "aggregate_bars", lambda df, *args: (read.extend(df.inputFiles()), plain(df, *args))[1])
+    bar_jobs.merge_monthly_batch(raw.where(F.col("trade_date") == F.lit(day)), bars, months)
+    assert {f.split("_part=")[1].split("/")[0] for f in read if "_part=" in f} == {str(day.year)}
+
+
 def test_one_day_rewrites_one_year_and_removed_rows_stay_removed(spark, small_dir, scratch):
     raw = read_table(spark, small_dir, "daily_bars")
     bars, months = os.path.join(scratch, "bars"), os.path.join(scratch, "months")
