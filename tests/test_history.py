@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import cProfile
 import datetime as dt
 import random
 
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -74,3 +77,16 @@ def test_no_pairings_have_no_history(spark, folder):
                                     curate.reading_releases(inputs.raw(spark, folder, "indicator_readings")),
                                     curate.normalize_bars(inputs.raw(spark, folder, "daily_bars")))
     assert empty.count() == 0
+
+
+def test_the_steps_of_a_replay_do_not_grow_with_the_deliveries():
+    def steps(months: int) -> int:
+        month = 24000 + np.arange(months).repeat(20)
+        table = pd.DataFrame({"valid_from": np.datetime64("2000-01-01", "us") + np.arange(len(month)).astype("timedelta64[D]"), "month": month,
+                              "is_bar": np.arange(len(month)) % 20 > 0, "indicator": np.arange(len(month)) % 7.0})
+        profile = cProfile.Profile()
+        found = profile.runcall(history.replay, table.assign(**{c: table.index % 11 + 1.0 for c in history.MEASURES}))
+        assert len(found) > 15 * months
+        return sum(entry.callcount for entry in profile.getstats())
+
+    assert steps(300) < 2 * steps(30)
