@@ -12,6 +12,7 @@ import re
 from collections.abc import Iterator, Mapping
 
 import pandas as pd
+import pyarrow as pa
 import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -96,13 +97,15 @@ def identified(text: Column | str, dictionaries: Mapping[str, bytes]) -> Column:
     """A struct of ``lang_pred`` (``und`` for null and for texts without letters),
     ``score`` (0 to 1, the margin) and ``accepted`` for each text."""
 
-    @F.pandas_udf("lang_pred string, score double, accepted boolean")
-    def identify(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    @F.arrow_udf("lang_pred string, score double, accepted boolean")
+    def identify(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         languages = Languages(dictionaries)
         for texts in batches:
-            found = pd.DataFrame([languages.identify(t) for t in texts], columns=["lang_pred", "score"])
-            found["accepted"] = (found.lang_pred != UNDETERMINED) & (found.score >= MIN_MARGIN)
-            yield found
+            # One text at a time becomes a string, so that a batch is held only once.
+            found = pd.DataFrame([languages.identify(t.as_py()) for t in texts], columns=["lang_pred", "score"])
+            accepted = (found.lang_pred != UNDETERMINED) & (found.score >= MIN_MARGIN)
+            yield pa.StructArray.from_arrays([pa.array(found.lang_pred, pa.string()), pa.array(found.score, pa.float64()),
+                                              pa.array(accepted, pa.bool_())], ["lang_pred", "score", "accepted"])
 
     return identify(text)
 

@@ -20,6 +20,7 @@ from itertools import count
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,7 +37,7 @@ _REGISTERS = BANDS * BAND_REGISTERS
 
 _WORD = re.compile(r"\w+")
 # Texts are sketched together up to this many characters, which bounds a task's memory.
-_CHUNK_CHARS = 2_000_000
+_CHUNK_CHARS = 400_000
 # Texts of one bucket are compared with each other in blocks of about this many texts and characters at most.
 _BLOCK_TEXTS, _BLOCK_CHARS = 256, 4_000_000
 
@@ -127,6 +128,11 @@ def similar(a: np.ndarray, b: np.ndarray) -> bool:
     return shared >= MIN_SIMILARITY * (len(a) + len(b) - shared)
 
 
+def _one_by_one(texts: pa.Array) -> Iterator[str | None]:
+    """The texts of a batch, of which only those in use take memory as strings."""
+    return (t.as_py() for t in texts)
+
+
 def _chunks(texts: Iterable[str | None]) -> Iterator[list[str]]:
     chunk, size = [], 0
     for text in texts:
@@ -142,15 +148,16 @@ def _chunks(texts: Iterable[str | None]) -> Iterator[list[str]]:
 def sketched(text: Column | str) -> Column:
     """A struct of ``copy``, equal for texts with the same words, and the values ``bands``."""
 
-    @F.pandas_udf("copy binary, bands array<long>")
-    def sketch(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    @F.arrow_udf("copy binary, bands array<long>")
+    def sketch(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            rows = []
-            for chunk in _chunks(texts):
+            copies, bands = [], []
+            for chunk in _chunks(_one_by_one(texts)):
                 listed = [words(t) for t in chunk]
-                copies = [xxhash.xxh3_128_digest(" ".join(w) if w else f"\n{t}") for w, t in zip(listed, chunk)]
-                rows += zip(copies, band_values(listed))
-            yield pd.DataFrame(rows, columns=["copy", "bands"])
+                copies += [xxhash.xxh3_128_digest(" ".join(w) if w else f"\n{t}") for w, t in zip(listed, chunk)]
+                bands.append(pa.array(band_values(listed), pa.list_(pa.int64())))
+            bands = pa.concat_arrays(bands) if bands else pa.array([], pa.list_(pa.int64()))
+            yield pa.StructArray.from_arrays([pa.array(copies, pa.binary()), bands], ["copy", "bands"])
 
     return sketch(text)
 
@@ -164,9 +171,10 @@ def _texts_of(ids: DataFrame, texts: DataFrame) -> DataFrame:
 def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """The pairs (a, b) whose texts are similar enough."""
 
-    @F.pandas_udf("boolean")
-    def verify(text_a: pd.Series, text_b: pd.Series) -> pd.Series:
-        return pd.Series([similar(x, y) for x, y in zip(hashed_shingles(text_a), hashed_shingles(text_b))], dtype=bool)
+    @F.arrow_udf("boolean")
+    def verify(text_a: pa.Array, text_b: pa.Array) -> pa.Array:
+        shingles = zip(hashed_shingles(_one_by_one(text_a)), hashed_shingles(_one_by_one(text_b)))
+        return pa.array([similar(x, y) for x, y in shingles], pa.bool_())
 
     texts = _texts_of(pairs.select(F.explode(F.array("a", "b")).alias("id")), texts)
     return (pairs.join(texts.withColumnsRenamed({"id": "a", "text": "text_a"}), "a")

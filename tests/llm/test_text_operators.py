@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -256,6 +257,15 @@ def test_hashed_shingles_equal_sets():
         assert near_duplicates.similar(x, y) == (plain_similarity(plain_shingles(a), plain_shingles(b)) >= 0.8)
 
 
+def test_shingles_take_memory_for_a_few_texts_at_a_time():
+    texts = [" ".join(f"w{i * j % 9973}" for j in range(400)) for i in range(1000)]
+    tracemalloc.start()
+    assert sum(1 for _ in near_duplicates.hashed_shingles(texts)) == len(texts)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 25_000_000
+
+
 def test_near_duplicates_equal_brute_force(spark):
     draw = random.Random(5)
     texts = []
