@@ -29,7 +29,7 @@ import numpy as np
 MAGIC = b"IDS2"
 BLOCK_IDS = 512
 # Blocks coded side by side, which bounds the memory of their tables.
-_LANES = 4096
+_LANES = 8192
 
 _HEADER = struct.Struct("<4sIII")
 # Every block remembers what followed up to this many contexts of each order.
@@ -78,8 +78,8 @@ class _Followers:
         self.share_base = lane * len(_FIRST_SHARES)
         self.contexts = np.zeros((2, lanes), np.uint32)
 
-    def predict(self, n: int) -> tuple[np.ndarray, np.ndarray]:
-        """For the first n blocks, the id (plus 1) named by each order and its share of the mixture."""
+    def predict(self, n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For the first n blocks, the id (plus 1) named by each order, where the part of order 2 ends and where both end."""
         self.place = self.entry_base[:, :n] + (self.contexts[:, :n] >> np.uint32(32 - _SLOT_BITS))
         self.entry = self.entries.take(self.place)
         self.share_place = self.share_base[:, :n] + (self.entry & 3)
@@ -88,13 +88,14 @@ class _Followers:
         second = self.share[1]
         first = self.share[0] * ((1 << _SHARE_BITS) - second) >> _SHARE_BITS
         # Where both name the same id, their shares add up.
-        same = self.named[0] == self.named[1]
-        return self.named, np.stack([np.where(same, 0, first), np.where(same, first + second, second)])
+        return self.named, second + first * (self.named[0] == self.named[1]), second + first
 
     def learn(self, followed: np.ndarray) -> None:
         right = self.named == followed
-        self.shares[self.share_place] = self.share + ((np.where(right, _GREATEST_SHARE, _LEAST_SHARE) - self.share) >> 4)
-        self.entries[self.place] = np.where(right, self.entry + ((self.entry & 3) < 3), (followed << 2) + 1)
+        aim = right * np.int32(_GREATEST_SHARE - _LEAST_SHARE) + np.int32(_LEAST_SHARE)
+        self.shares[self.share_place] = self.share + ((aim - self.share) >> 4)
+        # An entry that was right keeps its id and counts up to 3; any other starts anew with 1.
+        self.entries[self.place] = (followed << 2) + np.minimum((self.entry & 3) * right + 1, 3)
         n, one = len(followed), followed.astype(np.uint32) * np.uint32(0x9E3779B1)
         # The id before this one is still in the context of order 1.
         self.contexts[1, :n] = (one ^ (self.contexts[0, :n] >> np.uint32(7))) * np.uint32(0x85EBCA6B)
@@ -120,23 +121,24 @@ def _code(sizes: np.ndarray, order0: Frequencies, ids: np.ndarray, data: np.ndar
     for step in range(int(sizes[0])):
         n = lanes if step < sizes[-1] else lanes - 1
         low, span = lows[:n], spans[:n]
-        named, (first, second) = followers.predict(n)
+        named, second, both = followers.predict(n)
         unit = span >> np.uint64(_SHARE_BITS)
         if writing:
             symbol = ids[:n, step] + 1
             by_second = symbol == named[1]
-            by_first = (symbol == named[0]) & ~by_second
+            by_neither = (symbol != named[0]) & ~by_second
         else:
             part = np.minimum((values[:n] - low) // unit, (1 << _SHARE_BITS) - 1).astype(np.int32)
             by_second = part < second
-            by_first = (part < first + second) & ~by_second
-            symbol = np.where(by_second, named[1], named[0])
-        start = np.where(by_second, 0, np.where(by_first, second, first + second))
-        width = np.where(by_second, second, np.where(by_first, first, (1 << _SHARE_BITS) - first - second))
+            by_neither = part >= both
+            symbol = named[0] + (named[1] - named[0]) * by_second
+        # The parts of order 2, order 1 and order 0 follow each other.
+        start = second * ~by_second + (both - second) * by_neither
+        end = both + (second - both) * by_second + ((1 << _SHARE_BITS) - both) * by_neither
         low += unit * start.astype(np.uint64)
-        span[:] = unit * width.astype(np.uint64)
+        np.multiply(unit, (end - start).astype(np.uint64), out=span)
 
-        rest = np.flatnonzero(~(by_first | by_second))
+        rest = np.flatnonzero(by_neither)
         unit = span[rest] // order0.total
         if not writing:
             place = np.minimum((values[rest] - low[rest]) // unit, order0.total - np.uint64(1))

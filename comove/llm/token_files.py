@@ -9,11 +9,16 @@ batch lost with an executor is simply coded again.
 from __future__ import annotations
 
 import os
+import re
+from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -24,11 +29,14 @@ from comove.session import new_run_path
 
 END_ID = 2
 # A batch closes once its texts have this many characters, which bounds a task's memory.
-BATCH_CHARS = 3_000_000
-# Words whose ids are kept for the next batches, about 80 MB.
-_KNOWN_WORDS = 400_000
+BATCH_CHARS = 5_000_000
+# Words whose ids are kept for the next batches, about 20 MB.
+_KNOWN_WORDS = 500_000
 # New words are encoded this many at a time, with line feeds between them.
 _JOINED_WORDS = 256
+_PLAIN_WORD = re.compile("[a-z]+")
+# Brackets and bars are left where they are, as names such as <|end|> are tokens of their own.
+_WORD_AND_MARK = r"""([A-Za-z])([!"'),.:;?])"""
 
 
 def default_tokenizer() -> str:
@@ -36,12 +44,18 @@ def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
+def _words(texts: pa.StringArray) -> pa.ListArray:
+    """Each text cut at spaces, line feeds and before the marks that end a word, which makes far fewer distinct words."""
+    apart = pc.replace_substring_regex(pc.replace_substring(texts, "\n", " "), _WORD_AND_MARK, r"\1 \2")
+    return pc.split_pattern(apart, " ")
+
+
 class Encoder:
-    """A tokenizer that encodes each distinct word of a batch once.
+    """A tokenizer that remembers words, as most words of a text have been seen before.
 
-    This takes a vocabulary whose rules never look across a space, so that a
-    text's ids are those of its parts between spaces, in order.  Any other
-    vocabulary is refused with a ValueError.
+    This takes a vocabulary whose rules look neither across a space nor from a
+    letter to a mark after it, so that a text's ids are those of its words and
+    marks, in order.  Any other vocabulary is refused with a ValueError.
     """
 
     def __init__(self, definition: str):
@@ -49,17 +63,29 @@ class Encoder:
         from tokenizers import AddedToken, Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
-        self.known: dict[str, bytes] = {}
         ids = lambda text: self.tokenizer.encode(text, add_special_tokens=False).ids
-        for text in ("to be or not", "to  be", " to", "to ", "1 2 . , !"):
-            if ids(text) != list(chain.from_iterable(map(ids, text.split(" ")))):
+        own = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        for text in ("to be or not", "to  be", " to", "to ", "1 2 . , !", "Isn't it (to be), or...", "it's. 'Tis", *own):
+            if ids(text) != list(chain.from_iterable(map(ids, _words(pa.array([text]))[0].as_py()))):
                 raise ValueError(f"the vocabulary reads {text!r} differently from its words")
+        # Where the rules leave plain words as they are, the model alone gives their ids in half the time.
+        self.plain = all(ids(w) == [t.id for t in self.tokenizer.model.tokenize(w)] for w in ("a", "word", "unforeseeably", "zqxjkv"))
         # Words hold no line feed, so as a token of its own it shows where each of several joined words ends.
         self.tokenizer.add_special_tokens([AddedToken("\n", normalized=False, special=True)])
         self.word_end = self.tokenizer.token_to_id("\n")
+        # The ids of all known words follow each other; word i has sizes[i] of them and last occurred in batch used[i].
+        self.words, self.ids = pa.array([], pa.string()), np.empty(0, np.int32)
+        self.sizes, self.used, self.batches = np.empty(0, np.int32), np.empty(0, np.int32), 0
 
     def encode_words(self, words: list[str]) -> Iterator[bytes]:
         """The ids of each word, as little-endian int32."""
+        plain = [self.plain and _PLAIN_WORD.fullmatch(w) is not None for w in words]
+        others = self._encode_joined([w for w, p in zip(words, plain) if not p])
+        model = self.tokenizer.model
+        for word, is_plain in zip(words, plain):
+            yield array("i", [t.id for t in model.tokenize(word)]).tobytes() if is_plain else next(others)
+
+    def _encode_joined(self, words: list[str]) -> Iterator[bytes]:
         joined = ["\n".join([*words[i:i + _JOINED_WORDS], ""]) for i in range(0, len(words), _JOINED_WORDS)]
         for found in self.tokenizer.encode_batch_fast(joined, add_special_tokens=False):
             ids = np.array(found.ids, np.int32)
@@ -69,29 +95,53 @@ class Encoder:
                 yield content[start:end]
                 start = end + 4
 
-    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    def _places(self, words: pa.StringArray) -> np.ndarray:
+        """Where each of some distinct words stands among the known ones; new words are encoded and added."""
+        place = pc.index_in(words, value_set=self.words)
+        new = words.filter(place.is_null())
+        coded = list(self.encode_words(new.to_pylist()))
+        places = place.fill_null(-1).to_numpy(zero_copy_only=False).copy()
+        places[places < 0] = len(self.words) + np.arange(len(new))
+        self.words = pa.concat_arrays([self.words, new])
+        self.ids = np.concatenate([self.ids, np.frombuffer(b"".join(coded), np.int32)])
+        self.sizes = np.concatenate([self.sizes, np.array([len(c) // 4 for c in coded], np.int32)])
+        self.batches += 1
+        self.used = np.concatenate([self.used, np.zeros(len(new), np.int32)])
+        self.used[places] = self.batches
+        return places
+
+    def _forget(self) -> None:
+        """Keep the half of the words that occurred last."""
+        kept = np.zeros(len(self.words), bool)
+        kept[np.argsort(-self.used, kind="stable")[:_KNOWN_WORDS // 2]] = True
+        self.ids = self.ids[np.repeat(kept, self.sizes)]
+        self.words, self.sizes, self.used = self.words.filter(pa.array(kept)), self.sizes[kept], self.used[kept]
+
+    def encode(self, texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
         """All ids, each text's followed by END_ID, and the number of ids per text."""
-        words = [t.replace("\n", " ").split(" ") for t in texts]
-        # A null cannot occur in a list of words and marks the ends of texts.
-        flat = np.empty(sum(map(len, words)) + len(words), dtype=object)
-        flat[:] = list(chain.from_iterable(chain(w, (None,)) for w in words))
-        place, distinct = pd.factorize(flat, use_na_sentinel=True)
-        new = [w for w in distinct if w not in self.known]
-        self.known.update(zip(new, self.encode_words(new)))
-        listed = [*(self.known[w] for w in distinct), np.int32(END_ID).tobytes()]
-        if len(self.known) > _KNOWN_WORDS:
-            self.known = dict(zip(distinct, listed))
-        sizes = np.array([len(i) for i in listed]) // 4
-        ids = np.frombuffer(b"".join(listed), np.int32)
-        # The sentinel -1 picks the last entry, the end of a text.
+        words = _words(texts)
+        text_ends = np.cumsum(pc.list_value_length(words).to_numpy())
+        words = words.flatten().dictionary_encode()
+        place = self._places(words.dictionary)[words.indices.to_numpy()]
+        # One entry more than there are words stands for the end of a text.
+        place = np.insert(place, text_ends, len(self.words))
+        sizes, ids = np.append(self.sizes, np.int32(1)), np.append(self.ids, np.int32(END_ID))
         taken = sizes[place]
-        first = (np.cumsum(sizes) - sizes)[place]
         before = np.cumsum(taken) - taken
-        found = ids[np.arange(taken.sum()) + np.repeat(first - before, taken)]
-        ends = (before + taken)[place == -1]
+        shift = (np.cumsum(sizes) - sizes)[place] - before
+        found = ids[np.arange(taken.sum(), dtype=np.int32) + np.repeat(shift.astype(np.int32), taken)]
+        ends = before[text_ends + np.arange(len(texts))] + 1
+        if len(self.words) > _KNOWN_WORDS:
+            self._forget()
         return found, np.diff(ends, prepend=0)
 
 
+@lru_cache(maxsize=1)
+def _encoder(definition: str) -> Encoder:
+    """The encoder of this process, so that tasks that follow each other share its words."""
+    return Encoder(definition)
+
+
 def write_tokens(docs: DataFrame, folder: str, tokenizer: str, order: list[str | Column], key: str = "doc_id",
                  text: str = "text") -> None:
     """Encode every text and write the ids to ``folder`` in the given order of documents.
@@ -106,24 +156,29 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer: str, order: list[str |
     Encoder(definition)
     shared = spark.sparkContext.broadcast(definition)
 
-    def coded(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder, number = Encoder(shared.value), 0
-        keys, texts, size = [], [], 0
+    def coded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder, number = _encoder(shared.value), 0
+        held, size = [], 0
 
-        def row() -> pd.DataFrame:
+        def row() -> pa.RecordBatch:
+            keys, texts = (pa.concat_arrays([h.column(i) for h in held]) for i in range(2))
             ids, counts = encoder.encode(texts)
-            return pd.DataFrame({"part": [TaskContext.get().partitionId()], "number": [number], "ids": [len(ids)],
-                                 "keys": [list(keys)], "counts": [counts], "content": [encode(ids)]})
+            return pa.RecordBatch.from_pydict({
+                "part": pa.array([TaskContext.get().partitionId()], pa.int32()), "number": pa.array([number], pa.int32()),
+                "ids": pa.array([len(ids)], pa.int64()), "keys": pa.ListArray.from_arrays([0, len(keys)], keys),
+                "counts": pa.ListArray.from_arrays([0, len(counts)], pa.array(counts, pa.int64())),
+                "content": pa.array([encode(ids)], pa.binary())})
 
         for batch in batches:
-            for k, t in zip(batch["key"], batch["text"]):
-                keys.append(k)
-                texts.append(t)
-                size += len(t)
+            while len(batch):
+                sizes = size + np.cumsum(pc.utf8_length(batch.column(1)).to_numpy())
+                taken = int(np.searchsorted(sizes, BATCH_CHARS)) + 1
+                held.append(batch.slice(0, taken))
+                size, batch = sizes[:taken][-1], batch.slice(taken)
                 if size >= BATCH_CHARS:
                     yield row()
-                    keys, texts, size, number = [], [], 0, number + 1
-        if keys:
+                    held, size, number = [], 0, number + 1
+        if held:
             yield row()
 
     kind = docs.schema[key].dataType.simpleString()
@@ -131,7 +186,7 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer: str, order: list[str |
     names = [f"o{i}" for i in range(len(order))]
     rows = docs.select(F.col(key).alias("key"), F.coalesce(F.col(text), F.lit("")).alias("text"), *places)
     (rows.repartitionByRange(*names).sortWithinPartitions(*names).select("key", "text")
-     .mapInPandas(coded, f"part int, number int, ids long, keys array<{kind}>, counts array<long>, content binary")
+     .mapInArrow(coded, f"part int, number int, ids long, keys array<{kind}>, counts array<long>, content binary")
      .write.parquet(folder))
 
 

@@ -7,6 +7,7 @@ import re
 import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -435,6 +436,23 @@ def test_joined_words_get_the_ids_of_single_words():
     assert [np.frombuffer(i, np.int32).tolist() for i in joined] == single
 
 
+def test_known_words_are_not_tokenised_again(monkeypatch):
+    from tokenizers import Tokenizer
+
+    monkeypatch.setattr(token_files, "_KNOWN_WORDS", 12)
+    with open(token_files.default_tokenizer(), encoding="utf-8") as file:
+        definition = file.read()
+    encoder, tokenizer, asked = token_files.Encoder(definition), Tokenizer.from_str(definition), []
+    encode_words = encoder.encode_words
+    monkeypatch.setattr(encoder, "encode_words", lambda words: encode_words(asked.append(words) or words))
+    for texts in (["red, green.", "", "blue"], ["blue, red. green"], ["a<|endoftext|>b it's (one), Two;three\nÉté. 12.5", "x y z!"],
+                  ["red 'tis z", "blue"]):
+        ids, counts = encoder.encode(pa.array(texts))
+        expected = [tokenizer.encode(t, add_special_tokens=False).ids + [token_files.END_ID] for t in texts]
+        assert [x.tolist() for x in np.split(ids, np.cumsum(counts)[:-1])] == expected
+    assert asked[1] == []
+
+
 def test_token_files_hold_what_the_tokenizer_gives(spark, odd_docs, scratch):
     from tokenizers import Tokenizer
 
