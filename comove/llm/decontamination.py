@@ -27,7 +27,7 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from comove.llm.corpus import read, stored
+from comove.llm.corpus import read, release_memory, stored
 from comove.llm.near_duplicates import words
 
 PASSAGE_WORDS, STRIDE = 64, 32
@@ -245,8 +245,10 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, key: str = "doc_
     items, numbers = benchmark_items(benchmark, item_key, item_text)
 
     @F.pandas_udf("binary")
-    def numbered_terms(texts: pd.Series) -> pd.Series:
-        return pd.Series([np.array([numbers.get(w, 0) for w in words(t)], np.int32).tobytes() for t in texts])
+    def numbered_terms(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for texts in batches:
+            yield pd.Series([np.array([numbers.get(w, 0) for w in words(t)], np.int32).tobytes() for t in texts])
+        release_memory()
 
     schema = f"key {docs.schema[key].dataType.simpleString()}, item_id long, share double, first_word int"
     if not items:
@@ -259,6 +261,7 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, key: str = "doc_
             for batch in batches:
                 hits = [(batch["key"].iloc[row], *hit) for row, *hit in search(batch["terms"], block, weights)]
                 yield pd.DataFrame(hits, columns=["key", "item_id", "share", "first_word"])
+            release_memory()
 
         return stored(numbered.mapInPandas(found, schema), "benchmark_hits")
 

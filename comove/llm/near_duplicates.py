@@ -25,7 +25,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from comove.llm.corpus import joined_by_copy, read, stored
+from comove.llm.corpus import joined_by_copy, read, release_memory, stored
 from comove.llm.graphs import components
 
 SHINGLE_WORDS = 5
@@ -158,6 +158,7 @@ def sketched(text: Column | str) -> Column:
                 bands.append(pa.array(band_values(listed), pa.list_(pa.int64())))
             bands = pa.concat_arrays(bands) if bands else pa.array([], pa.list_(pa.int64()))
             yield pa.StructArray.from_arrays([pa.array(copies, pa.binary()), bands], ["copy", "bands"])
+        release_memory()
 
     return sketch(text)
 
@@ -172,9 +173,11 @@ def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """The pairs (a, b) whose texts are similar enough."""
 
     @F.arrow_udf("boolean")
-    def verify(text_a: pa.Array, text_b: pa.Array) -> pa.Array:
-        shingles = zip(hashed_shingles(_one_by_one(text_a)), hashed_shingles(_one_by_one(text_b)))
-        return pa.array([similar(x, y) for x, y in shingles], pa.bool_())
+    def verify(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for text_a, text_b in batches:
+            shingles = zip(hashed_shingles(_one_by_one(text_a)), hashed_shingles(_one_by_one(text_b)))
+            yield pa.array([similar(x, y) for x, y in shingles], pa.bool_())
+        release_memory()
 
     texts = _texts_of(pairs.select(F.explode(F.array("a", "b")).alias("id")), texts)
     return (pairs.join(texts.withColumnsRenamed({"id": "a", "text": "text_a"}), "a")

@@ -23,7 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from comove.llm.corpus import read
+from comove.llm.corpus import read, release_memory, write
 from comove.llm.token_coding import decode, encode
 from comove.session import new_run_path
 
@@ -34,6 +34,8 @@ BATCH_CHARS = 5_000_000
 _KNOWN_WORDS = 500_000
 # New words are encoded this many at a time, with line feeds between them.
 _JOINED_WORDS = 256
+# So many of these are encoded at once, as the tokenizer's answers are far larger than the ids.
+_JOINED_TEXTS = 16
 _PLAIN_WORD = re.compile("[a-z]+")
 # Brackets and bars are left where they are, as names such as <|end|> are tokens of their own.
 _WORD_AND_MARK = r"""([A-Za-z])([!"'),.:;?])"""
@@ -87,7 +89,9 @@ class Encoder:
 
     def _encode_joined(self, words: list[str]) -> Iterator[bytes]:
         joined = ["\n".join([*words[i:i + _JOINED_WORDS], ""]) for i in range(0, len(words), _JOINED_WORDS)]
-        for found in self.tokenizer.encode_batch_fast(joined, add_special_tokens=False):
+        answers = (self.tokenizer.encode_batch_fast(joined[i:i + _JOINED_TEXTS], add_special_tokens=False)
+                   for i in range(0, len(joined), _JOINED_TEXTS))
+        for found in chain.from_iterable(answers):
             ids = np.array(found.ids, np.int32)
             ends = 4 * np.flatnonzero(ids == self.word_end)
             content, start = ids.tobytes(), 0
@@ -123,6 +127,7 @@ class Encoder:
         text_ends = np.cumsum(pc.list_value_length(words).to_numpy())
         words = words.flatten().dictionary_encode()
         place = self._places(words.dictionary)[words.indices.to_numpy()]
+        del words
         # One entry more than there are words stands for the end of a text.
         place = np.insert(place, text_ends, len(self.words))
         sizes, ids = np.append(self.sizes, np.int32(1)), np.append(self.ids, np.int32(END_ID))
@@ -163,6 +168,8 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer: str, order: list[str |
         def row() -> pa.RecordBatch:
             keys, texts = (pa.concat_arrays([h.column(i) for h in held]) for i in range(2))
             ids, counts = encoder.encode(texts)
+            # The words of a batch took far more memory than its ids need.
+            release_memory()
             return pa.RecordBatch.from_pydict({
                 "part": pa.array([TaskContext.get().partitionId()], pa.int32()), "number": pa.array([number], pa.int32()),
                 "ids": pa.array([len(ids)], pa.int64()), "keys": pa.ListArray.from_arrays([0, len(keys)], keys),
@@ -180,14 +187,15 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer: str, order: list[str |
                     held, size, number = [], 0, number + 1
         if held:
             yield row()
+            held.clear()
+        release_memory()
 
     kind = docs.schema[key].dataType.simpleString()
     places = [F.col(o).alias(f"o{i}") if isinstance(o, str) else o.alias(f"o{i}") for i, o in enumerate(order)]
     names = [f"o{i}" for i in range(len(order))]
     rows = docs.select(F.col(key).alias("key"), F.coalesce(F.col(text), F.lit("")).alias("text"), *places)
-    (rows.repartitionByRange(*names).sortWithinPartitions(*names).select("key", "text")
-     .mapInArrow(coded, f"part int, number int, ids long, keys array<{kind}>, counts array<long>, content binary")
-     .write.parquet(folder))
+    write(rows.repartitionByRange(*names).sortWithinPartitions(*names).select("key", "text")
+          .mapInArrow(coded, f"part int, number int, ids long, keys array<{kind}>, counts array<long>, content binary"), folder)
 
 
 def read_tokens(spark: SparkSession, folder: str, key: str = "doc_id") -> DataFrame:
@@ -206,6 +214,7 @@ def read_tokens(spark: SparkSession, folder: str, key: str = "doc_id") -> DataFr
                 ids, ends = decode(content).astype("<u4"), np.cumsum(counts)
                 yield pd.DataFrame({"key": keys, "start": start + ends - counts,
                                     "ids": [ids[e - n:e].tobytes() for e, n in zip(ends, counts)]})
+        release_memory()
 
     kind = batches.schema["keys"].dataType.elementType.simpleString()
     return (batches.join(starts, ["part", "number"]).select("keys", "counts", "content", "start")

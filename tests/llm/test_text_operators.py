@@ -27,6 +27,22 @@ def odd_docs(spark):
     return docs_of(spark, [None, "", "!!! ???", "one", "one", "long " * 60_000, "tab\tand  spaces", "𝒳 😀 é"])
 
 
+# ------------------------------------------------------------------ stored results
+
+def test_python_functions_get_long_texts_in_small_batches(spark):
+    @F.arrow_udf("long")
+    def batch_bytes(texts: pa.Array) -> pa.Array:
+        return pa.array([texts.nbytes] * len(texts), pa.int64())
+
+    texts = spark.range(10, 60, numPartitions=1).select(F.repeat(F.col("id").cast("string"), 500_000).alias("text"))
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(setting)
+    sizes = corpus.stored(texts.select(batch_bytes("text").alias("bytes")), "batch_sizes")
+    assert sizes.count() == 50
+    assert sizes.agg(F.max("bytes")).first()[0] < 10_000_000
+    assert spark.conf.get(setting) == before
+
+
 # ------------------------------------------------------------------ urls
 
 def test_url_rules_longest_place_wins(spark):
